@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import star
+from .plans import reports, star
 from .session import use_utc
 from .sources.tables import read_table, stage_events, stage_songs
 
@@ -106,3 +106,94 @@ def search_songplays(spark: SparkSession, data_dir: str, user_id: str = "7") ->
         _t(spark, data_dir, "loaded_users"),
         user_id,
     )
+
+
+# --------------------------------------------------------------------- reports
+
+def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "loaded_plays")
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return _t(spark, data_dir, "play_log")
+
+
+def plays_per_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_per_hour_of_day(_fact(spark, data_dir))
+
+
+def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_songs(_fact(spark, data_dir), _t(spark, data_dir, "song_catalog"))
+
+
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_artists(_fact(spark, data_dir), _t(spark, data_dir, "song_catalog"))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_active_users(_fact(spark, data_dir))
+
+
+def weekly_plays_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_plays_iso(_fact(spark, data_dir))
+
+
+def plays_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_location(_fact(spark, data_dir))
+
+
+def user_agent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_agent_usage(_fact(spark, data_dir))
+
+
+def free_vs_paid_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.free_vs_paid_listening(_fact(spark, data_dir))
+
+
+def page_counts_by_auth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.page_counts_by_auth(_log(spark, data_dir))
+
+
+def error_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.error_rate_by_day(_log(spark, data_dir))
+
+
+def new_listeners_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_listeners_per_day(_log(spark, data_dir))
+
+
+def listening_time_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.listening_time_per_user(_log(spark, data_dir))
+
+
+def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_listens(_log(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_summary(_log(spark, data_dir))
+
+
+def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_activity(_log(spark, data_dir))
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.level_changes(_log(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_level_history(_log(spark, data_dir))
+
+
+def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sessionize_by_inactivity(_log(spark, data_dir))
+
+
+def rank_events_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rank_events_by_recency(_log(spark, data_dir))
+
+
+def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.song_transitions(_log(spark, data_dir))

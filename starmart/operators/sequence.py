@@ -7,7 +7,8 @@ requests, so such a window would grow with the data on a single core.
 
 Here the rows are range-partitioned on ``(key, order)`` instead. Spark samples
 the sort keys, so a hot key is cut into several contiguous partitions of
-ordinary size. The window then runs per ``(range partition, key)``, which is
+ordinary size; that partitioning is checkpointed once so every later step sees
+the same assignment. The window then runs per ``(range partition, key)``, which is
 bounded by one partition. What crosses a partition boundary, the running count
 and the last row of the same key in earlier partitions, comes from a carry table
 with at most one row per range partition. That bound makes a broadcast of the
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import checkpoint_root, shuffle_partitions
 
 _PID = "_seq_part"
 
@@ -41,13 +42,16 @@ def ordered_scan(
     lag_cols: Sequence[str] = (),
     number_as: str | None = None,
     num_partitions: int | None = None,
+    running_sums: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add per-key sequence columns to ``df``.
 
     * ``number_as``: 1, 2, ... within each key in ``order`` (no gaps);
     * for each ``c`` in ``lag_cols``: ``prev_<c>``, the value of ``c`` on the
       previous row of the same key (NULL on a key's first row);
-    * ``has_prev``: whether a previous row exists (when lag columns are asked).
+    * ``has_prev``: whether a previous row exists (when lag columns are asked);
+    * for each ``out: col`` in ``running_sums``: the sum of ``col`` over the
+      key's rows up to and including this one.
 
     Rows equal on the key and all order columns get consecutive numbers in an
     unspecified order, so add tie-breaking columns to ``order`` whenever the
@@ -57,11 +61,22 @@ def ordered_scan(
     n = num_partitions or shuffle_partitions(df.sparkSession)
     sort = [F.col(k).asc_nulls_first() for k in keys] + _sort_exprs(order)
     ranged = df.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id())
+    # Two branches read the ranged rows: the rows themselves and the carry
+    # table. The optimizer prunes them differently, so without a shared copy
+    # each would sample its own range bounds. A reliable checkpoint in the
+    # session's shared folder fixes one assignment of rows to partitions and
+    # cuts the lineage, so a lost executor cannot change it either.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
 
     w = Window.partitionBy(_PID, *keys).orderBy(*_sort_exprs(order))
     local = ranged.withColumn("_local_no", F.row_number().over(w))
     for c in lag_cols:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    sums = dict(running_sums or {})
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for out_name, col in sums.items():
+        local = local.withColumn(f"_rs_{out_name}", F.sum(col).over(upto))
     local = local.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
 
     # One row per (range partition, key): its row count and its last row.
@@ -70,6 +85,7 @@ def ordered_scan(
         *[F.col(k).alias(f"_ck_{i}") for i, k in enumerate(keys)],
         F.col("_local_no").alias("_cnt"),
         *[F.col(c).alias(f"_last_{c}") for c in lag_cols],
+        *[F.col(f"_rs_{o}").alias(f"_tot_{o}") for o in sums],
     )
     ck = [f"_ck_{i}" for i in range(len(keys))]
     wk = Window.partitionBy(*ck).orderBy(_PID)
@@ -82,6 +98,7 @@ def ordered_scan(
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"),
         F.lag(_PID).over(wk).isNotNull().alias("_spans"),
         *[F.lag(f"_last_{c}").over(wk).alias(f"_carry_{c}") for c in lag_cols],
+        *[F.sum(f"_tot_{o}").over(earlier).alias(f"_base_{o}") for o in sums],
     ).where("_spans")
 
     cond = local[_PID] == carry[_PID]
@@ -95,6 +112,8 @@ def ordered_scan(
         out = out.withColumn(
             number_as, (F.col("_local_no") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
         )
+    for o in sums:
+        out = out.withColumn(o, F.col(f"_rs_{o}") + F.coalesce(F.col(f"_base_{o}"), F.lit(0)))
     if lag_cols:
         first_here = F.col("_local_no") == 1
         for c in lag_cols:
@@ -104,6 +123,7 @@ def ordered_scan(
         out = out.withColumn("has_prev", ~first_here | carried)
     helper = [_PID, "_local_no", "_is_last", "_offset", "_spans", *ck]
     helper += [f"_lag_{c}" for c in lag_cols] + [f"_carry_{c}" for c in lag_cols]
+    helper += [f"_rs_{o}" for o in sums] + [f"_base_{o}" for o in sums]
     return out.drop(*helper)
 
 
@@ -122,6 +142,14 @@ def previous_within(
     return ordered_scan(df, keys, order, lag_cols=cols, num_partitions=num_partitions)
 
 
+def running_sum_within(
+    df: DataFrame, keys: Sequence[str], order: Order, sums: dict[str, str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``SUM(col) OVER (PARTITION BY keys ORDER BY order ROWS UNBOUNDED PRECEDING)``."""
+    return ordered_scan(df, keys, order, running_sums=sums, num_partitions=num_partitions)
+
+
 def reverse(order: Order) -> list[tuple[str, bool]]:
     """The opposite ordering; a previous row under it is the next row."""
     return [(c, not desc) for c, desc in order]
