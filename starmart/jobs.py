@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import reports, star
+from .plans import quality, reports, star
 from .session import use_utc
 from .sources.tables import read_table, stage_events, stage_songs
 
@@ -197,3 +197,49 @@ def rank_events_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.song_transitions(_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality checks
+
+
+def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_duplicate_keys(
+        _t(spark, data_dir, "song_catalog"), _t(spark, data_dir, "loaded_plays"),
+        _t(spark, data_dir, "loaded_users"), _t(spark, data_dir, "loaded_time_keys"),
+    )
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_facts(
+        _t(spark, data_dir, "loaded_plays"), _t(spark, data_dir, "loaded_users"),
+        _t(spark, data_dir, "song_catalog"), _t(spark, data_dir, "loaded_time_keys"),
+    )
+
+
+def artist_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_attribute_conflicts(_t(spark, data_dir, "song_catalog"))
+
+
+def match_plays_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.match_plays_to_catalog(_log(spark, data_dir), _t(spark, data_dir, "song_catalog"))
+
+
+def near_miss_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.near_miss_matches(_log(spark, data_dir), _t(spark, data_dir, "song_catalog"))
+
+
+def catalog_match_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.catalog_match_rate_by_day(_log(spark, data_dir), _t(spark, data_dir, "song_catalog"))
+
+
+def latest_ts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_ts_per_user(_log(spark, data_dir))
+
+
+def dedupe_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_play_log(_t(spark, data_dir, "play_log"))
+
+
+def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return quality.late_log_lines(_t(spark, data_dir, "log_lines"))
