@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import quality, reports, star
-from .session import use_utc
+from .functions.calendar import calendar_columns
+from .plans import exports, pipeline, quality, reports, star
+from .schemas import STAGING_EVENTS
+from .session import fresh_work_dir, use_utc
+from .sources import files, mapping
+from .sources.json_lines import split_json_lines
 from .sources.tables import read_table, stage_events, stage_songs
+from .warehouse import Warehouse
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,3 +248,160 @@ def dedupe_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return quality.late_log_lines(_t(spark, data_dir, "log_lines"))
+
+
+# --------------------------------------------------------------- sources, loads
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "log_lines")
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, fresh_work_dir(spark, "warehouse"))
+
+
+def scan_prefix(spark: SparkSession, data_dir: str, prefix: str = "log_data") -> DataFrame:
+    return files.lines_under_prefix(_lines(spark, data_dir), prefix).select("path", "line_no", "line")
+
+
+def list_source_files(spark: SparkSession, data_dir: str, prefix: str = "log_data") -> DataFrame:
+    return files.object_sizes(_lines(spark, data_dir), prefix)
+
+
+def read_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.object_texts(_lines(spark, data_dir))
+
+
+def validate_path_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapping.validate_mapping(_t(spark, data_dir, "json_paths"))
+
+
+def _paths(spark: SparkSession, data_dir: str) -> list[str]:
+    return mapping.checked_paths(_t(spark, data_dir, "json_paths"))
+
+
+def stage_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the typed activity log to staging_events; return what was written."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    wh.append("staging_events", _events(spark, data_dir))
+    return wh.written("staging_events")
+
+
+def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict bulk load of the log lines under 'log_data' into staging_events."""
+    use_utc(spark)
+    paths = _paths(spark, data_dir)
+    wh = _warehouse(spark)
+    wh.append("staging_events", pipeline.event_rows(_lines(spark, data_dir), paths))
+    return wh.written("staging_events")
+
+
+def load_event_files_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every good log line; set bad lines aside in a quarantine table."""
+    use_utc(spark)
+    paths = _paths(spark, data_dir)
+    wh = _warehouse(spark)
+    good, bad = split_json_lines(_lines(spark, data_dir), STAGING_EVENTS, paths)
+    loaded_dir = f"{wh.root}/_loaded_lines"
+    good.write.parquet(loaded_dir)
+    loaded = spark.read.parquet(loaded_dir)
+    bad.write.parquet(f"{wh.root}/_quarantine")
+    wh.append("staging_events", loaded.drop("path", "line_no"))
+    return loaded
+
+
+def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the raw catalogue files into staging_songs, keys by name."""
+    wh = _warehouse(spark)
+    wh.append("staging_songs", pipeline.song_rows(_t(spark, data_dir, "song_docs")))
+    return wh.written("staging_songs")
+
+
+# ------------------------------------------------------------------- pipelines
+
+
+def _event_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    return [pipeline.column_of_path(p) for p in pipeline.mapping_paths(_t(spark, data_dir, "json_paths"))]
+
+
+def reset_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark)
+    return pipeline.reset_star_schema(
+        wh, _event_columns(spark, data_dir), _t(spark, data_dir, "song_catalog").schema
+    )
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = _warehouse(spark)
+    return pipeline.load_staging(
+        wh, _lines(spark, data_dir), _paths(spark, data_dir), _t(spark, data_dir, "song_docs")
+    )
+
+
+def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the star tables from staging on top of the earlier load's state."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    wh.append("staging_events", _events(spark, data_dir))
+    wh.append("staging_songs", _songs(spark, data_dir))
+    wh.append("songplays", _t(spark, data_dir, "loaded_plays"))
+    wh.append("users", _t(spark, data_dir, "loaded_users"))
+    wh.append("time", _t(spark, data_dir, "loaded_time_keys").select(*calendar_columns("start_time")))
+    return pipeline.load_star(wh)
+
+
+def _run(spark: SparkSession, data_dir: str, wh: Warehouse, **kw) -> None:
+    pipeline.run_etl(
+        wh, _lines(spark, data_dir), _paths(spark, data_dir), _t(spark, data_dir, "song_docs"), **kw
+    )
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = _warehouse(spark)
+    _run(spark, data_dir, wh, run_id="run-1")
+    return wh.table("songplays")
+
+
+def rerun_etl_appending(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = _warehouse(spark)
+    _run(spark, data_dir, wh, run_id="run-1")
+    _run(spark, data_dir, wh, run_id="run-2", reset=False)
+    return wh.counts()
+
+
+def resume_etl_after_failure(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
+    """Stop a run after ``stop_after`` writes (the next one cut short), then restart it."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    try:
+        _run(spark, data_dir, wh, run_id="run-1", halt_after=stop_after)
+    except pipeline.Halted:
+        pass
+    _run(spark, data_dir, wh, run_id="run-1")
+    return wh.counts()
+
+
+def append_new_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage a new delivery and append only the fact rows not yet loaded."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    wh.append("staging_songs", _songs(spark, data_dir))
+    wh.append("songplays", _t(spark, data_dir, "loaded_plays"))
+    paths = _paths(spark, data_dir)
+    wh.append("staging_events", pipeline.event_rows(_lines(spark, data_dir), paths))
+    new_events = wh.written("staging_events")
+    wh.append("staging_songs", pipeline.song_rows(_t(spark, data_dir, "song_docs")))
+    rows = star.build_songplays(new_events, wh.table("staging_songs"), wh.table("songplays"))
+    wh.append("songplays", rows)
+    return wh.written("songplays")
+
+
+def export_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    out = fresh_work_dir(spark, "songplays-by-month")
+    return exports.export_by_month(_fact(spark, data_dir), out)

@@ -69,6 +69,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = {s.name: s for s in specs}
+        self.last_folder: str | None = None
 
     # ------------------------------------------------------------ commit log
 
@@ -134,10 +135,15 @@ class Warehouse:
         folder = f"{self.root}/{name}/{write_id}"
         rows.write.mode("errorifexists").parquet(folder)
         added = self.spark.read.parquet(folder).count()
+        self.last_folder = folder
         if commit:
             self._record(name, "append", write_id, step or "", added)
         return added
 
+    def written(self, name: str) -> DataFrame:
+        """The rows of the most recent append (read back from its folder)."""
+        return self.spark.read.schema(self.specs[name].schema).parquet(self.last_folder)
+
     def counts(self) -> DataFrame:
         """``(table_name, row_count)`` for every table."""
         data = [(n, sum(r["rows"] for r in self._live(n))) for n in self.specs]
