@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.calendar import calendar_columns
-from .plans import exports, pipeline, quality, reports, star
+from .plans import exports, merges, pipeline, quality, reports, sketches, star, upgrades
 from .schemas import STAGING_EVENTS
 from .session import fresh_work_dir, use_utc
 from .sources import files, mapping
@@ -405,3 +405,41 @@ def export_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out = fresh_work_dir(spark, "songplays-by-month")
     return exports.export_by_month(_fact(spark, data_dir), out)
+
+
+# ------------------------------------------------ merges, sketches, prediction
+
+
+def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each user's latest play state into the users table, in place."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    wh.append("users", _t(spark, data_dir, "loaded_users"))
+    merged = merges.merge_users_latest(star.build_users(_events(spark, data_dir)), wh.table("users"))
+    wh.replace("users", merged)
+    return wh.table("users")
+
+
+def upsert_songs_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newly delivered catalogue files into the songs table, in place."""
+    wh = _warehouse(spark)
+    wh.append("songs", star.build_songs(_songs(spark, data_dir)))
+    incoming = pipeline.song_rows(_t(spark, data_dir, "song_docs"))
+    wh.replace("songs", merges.merge_songs(wh.table("songs"), incoming))
+    return wh.table("songs")
+
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_listeners(_log(spark, data_dir))
+
+
+def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_play_length_quantiles(_log(spark, data_dir))
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_songs(_log(spark, data_dir))
+
+
+def predict_paid_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upgrades.predict_paid_upgrade(_log(spark, data_dir))

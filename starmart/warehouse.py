@@ -140,6 +140,18 @@ class Warehouse:
             self._record(name, "append", write_id, step or "", added)
         return added
 
+    def replace(self, name: str, df: DataFrame, step: str | None = None) -> int:
+        """Replace a table's contents (e.g. a merge result that reads the table).
+
+        The new rows are written before the table is reset, so the write may
+        read the current contents; readers switch over at the commit record.
+        """
+        added = self.append(name, df, step=step, commit=False)
+        write_id = self.last_folder.rsplit("/", 1)[1]
+        self._record(name, "reset", "", step or "", 0)
+        self._record(name, "append", write_id, step or "", added)
+        return added
+
     def written(self, name: str) -> DataFrame:
         """The rows of the most recent append (read back from its folder)."""
         return self.spark.read.schema(self.specs[name].schema).parquet(self.last_folder)
