@@ -16,6 +16,7 @@ from .plans import exports, merges, pipeline, quality, reports, sketches, star,
 from .schemas import STAGING_EVENTS
 from .session import fresh_work_dir, use_utc
 from .sources import files, mapping
+from .streaming import loads as streams
 from .sources.json_lines import split_json_lines
 from .sources.tables import read_table, stage_events, stage_songs
 from .warehouse import Warehouse
@@ -443,3 +444,56 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_paid_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     return upgrades.predict_paid_upgrade(_log(spark, data_dir))
+
+
+# ------------------------------------------------------------------- streaming
+
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """The files of one delivered table in ``data_dir``, read as a stream."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", 1)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(data_dir)
+    )
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_stream(spark, data_dir, "log_lines", streams.LINE_SCHEMA)
+
+
+def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = _warehouse(spark)
+    streams.ingest_log_lines(wh, _line_stream(spark, data_dir), _paths(spark, data_dir), f"{wh.root}/_stream_ckpt")
+    return wh.table("loaded_lines")
+
+
+def stream_songplays_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = _warehouse(spark)
+    loaded = _t(spark, data_dir, "loaded_plays")
+    wh.append("songplays", loaded)
+    streams.songplays_dedup(
+        wh, _line_stream(spark, data_dir), _paths(spark, data_dir), _songs(spark, data_dir), loaded,
+        f"{wh.root}/_stream_ckpt",
+    )
+    top = loaded.select(F.max("songplay_id")).scalar()
+    return wh.table("songplays").where(F.col("songplay_id") > top)
+
+
+def stream_plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = _warehouse(spark)
+    return streams.plays_per_hour(
+        wh, _line_stream(spark, data_dir), _paths(spark, data_dir), f"{wh.root}/_stream_ckpt"
+    )
+
+
+def stream_latest_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    wh = _warehouse(spark)
+    schema = _t(spark, data_dir, "play_log").schema
+    streams.latest_user_state(wh, _table_stream(spark, data_dir, "play_log", schema), f"{wh.root}/_stream_ckpt")
+    return wh.table("users")

@@ -56,9 +56,15 @@ def enforce_not_null(df: DataFrame, columns: tuple[str, ...] | list[str], table:
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Columns of ``spec`` by position, cast to the declared types."""
+    """Columns of ``spec``, cast to the declared types.
+
+    Matched by name when the input carries every column name of the table,
+    otherwise by position, as an ``INSERT INTO t SELECT ...`` would.
+    """
     if len(df.columns) != len(spec.columns):
         raise ValueError(f"{spec.name} takes {len(spec.columns)} columns, got {len(df.columns)}")
+    if {c.lower() for c in df.columns} == {c.lower() for c in spec.columns}:
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
     return df.select(
         *[F.col(src).cast(f.dataType).alias(f.name) for src, f in zip(df.columns, spec.schema.fields)]
     )
@@ -107,9 +113,9 @@ class Warehouse:
         for r in self.log():
             if r["table_name"] != name:
                 continue
-            if r["action"] == "reset":
+            if r["action"] in ("reset", "replace"):
                 folders = []
-            elif r["action"] == "append" and r["rows"]:
+            if r["action"] in ("append", "replace") and r["rows"]:
                 folders.append(f"{self.root}/{name}/{r['write_id']}")
         return folders
 
@@ -148,10 +154,13 @@ class Warehouse:
         """
         added = self.append(name, df, step=step, commit=False)
         write_id = self.last_folder.rsplit("/", 1)[1]
-        self._record(name, "reset", "", step or "", 0)
-        self._record(name, "append", write_id, step or "", added)
+        self._record(name, "replace", write_id, step or "", added)
         return added
 
+    def append_marker(self, step: str) -> None:
+        """Record that a multi-write step finished (no table changes)."""
+        self._record("", "marker", "", step, 0)
+
     def written(self, name: str) -> DataFrame:
         """The rows of the most recent append (read back from its folder)."""
         return self.spark.read.schema(self.specs[name].schema).parquet(self.last_folder)
@@ -166,9 +175,9 @@ class Warehouse:
         for r in self.log():
             if r["table_name"] != name:
                 continue
-            if r["action"] == "reset":
+            if r["action"] in ("reset", "replace"):
                 live = []
-            elif r["action"] == "append":
+            if r["action"] in ("append", "replace"):
                 live.append(r)
         return live
 
