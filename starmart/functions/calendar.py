@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -19,12 +22,12 @@ def _col(c: Column | str) -> Column:
 
 def from_epoch_millis(ms: Column | str) -> Column:
     """Epoch milliseconds (integral number) to a TIMESTAMP_NTZ in UTC."""
-    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), _EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), _epoch())
 
 
 def to_epoch_millis(ts: Column | str) -> Column:
     """TIMESTAMP_NTZ read as UTC back to epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH, _col(ts))
+    return F.timestamp_diff("MILLISECOND", _epoch(), _col(ts))
 
 
 def utc_date(ts: Column | str) -> Column:
