@@ -76,6 +76,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.specs = {s.name: s for s in specs}
         self.last_folder: str | None = None
+        self._cached_log: list[dict] | None = None
 
     # ------------------------------------------------------------ commit log
 
@@ -84,7 +85,16 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def log(self) -> list[dict]:
-        """All commit records, oldest first (one small row per write)."""
+        """All commit records, oldest first (one small row per write).
+
+        Read from storage once per ``Warehouse`` object (a single writer is
+        assumed) and then kept in step with its own commits.
+        """
+        if self._cached_log is None:
+            self._cached_log = self._read_log()
+        return list(self._cached_log)
+
+    def _read_log(self) -> list[dict]:
         try:
             rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log_dir).collect()
         except Exception as exc:  # no log yet
@@ -102,6 +112,8 @@ class Warehouse:
             .write.mode("append")
             .json(self._log_dir)
         )
+        if self._cached_log is not None:
+            self._cached_log.append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
 
     def committed_steps(self) -> set[str]:
         return {r["step"] for r in self.log() if r["step"]}
