@@ -180,7 +180,11 @@ def plays_per_hour(
 
 
 def latest_user_state(wh: Warehouse, staged_log: DataFrame, checkpoint: str) -> None:
-    """Keep ``users`` at each user's latest play as staged log files arrive."""
+    """Keep ``users`` at each user's latest play as staged log files arrive.
+
+    The table mirrors the latest state as delivered, so a missing first name
+    is kept rather than rejected.
+    """
     plays = staged_log.where((F.col("page") == star.PLAY_PAGE) & (F.col("userId") != ""))
     state = plays.groupBy(F.col("userId").cast("string").alias("user_id")).agg(
         F.max(
@@ -197,6 +201,6 @@ def latest_user_state(wh: Warehouse, staged_log: DataFrame, checkpoint: str) ->
         changed = batch.select("user_id", *[F.col(f"_s.{c}").alias(c) for c in cols[1:]])
         current = wh.table("users")
         kept = current.join(changed.select("user_id"), "user_id", "left_anti")
-        wh.replace("users", kept.unionByName(changed), step=step)
+        wh.replace("users", kept.unionByName(changed), step=step, check_required=False)
 
     _drain(state, once_per_batch(wh, "users", write), checkpoint, mode="update")

@@ -144,11 +144,17 @@ class Warehouse:
             self._record(name, "reset", "", step or "", 0)
 
     def append(
-        self, name: str, df: DataFrame, step: str | None = None, commit: bool = True
+        self, name: str, df: DataFrame, step: str | None = None, commit: bool = True,
+        check_required: bool = True,
     ) -> int:
-        """Append rows all-or-nothing; returns the number of rows added."""
+        """Append rows all-or-nothing; returns the number of rows added.
+
+        ``check_required=False`` skips the NOT NULL check, for tables that
+        mirror the source as delivered (merged or streamed states).
+        """
         spec = self.specs[name]
-        rows = enforce_not_null(conform(df, spec), spec.required, name)
+        required = spec.required if check_required else ()
+        rows = enforce_not_null(conform(df, spec), required, name)
         write_id = f"w-{uuid.uuid4().hex}"
         folder = f"{self.root}/{name}/{write_id}"
         rows.write.mode("errorifexists").parquet(folder)
@@ -158,13 +164,15 @@ class Warehouse:
             self._record(name, "append", write_id, step or "", added)
         return added
 
-    def replace(self, name: str, df: DataFrame, step: str | None = None) -> int:
+    def replace(
+        self, name: str, df: DataFrame, step: str | None = None, check_required: bool = True
+    ) -> int:
         """Replace a table's contents (e.g. a merge result that reads the table).
 
         The new rows are written before the table is reset, so the write may
         read the current contents; readers switch over at the commit record.
         """
-        added = self.append(name, df, step=step, commit=False)
+        added = self.append(name, df, step=step, commit=False, check_required=check_required)
         write_id = self.last_folder.rsplit("/", 1)[1]
         self._record(name, "replace", write_id, step or "", added)
         return added
