@@ -351,7 +351,7 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.append("songplays", _t(spark, data_dir, "loaded_plays"))
     wh.append("users", _t(spark, data_dir, "loaded_users"))
     wh.append("time", _t(spark, data_dir, "loaded_time_keys").select(*calendar_columns("start_time")))
-    return pipeline.load_star(wh)
+    return pipeline.load_star(wh, stop_on_violation=True)
 
 
 def _run(spark: SparkSession, data_dir: str, wh: Warehouse, **kw) -> None:

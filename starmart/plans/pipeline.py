@@ -115,8 +115,16 @@ def load_staging(
     )
 
 
-def load_star(wh: Warehouse, run_id: str | None = None, budget: _Budget | None = None) -> DataFrame:
-    """Append the five star tables from staging, in order, each against its target."""
+def load_star(
+    wh: Warehouse, run_id: str | None = None, budget: _Budget | None = None,
+    stop_on_violation: bool = False,
+) -> DataFrame:
+    """Append the five star tables from staging, in order, each against its target.
+
+    Returns rows added per table. With ``stop_on_violation`` a NOT NULL
+    violation ends the load after the appends already made (the failing and
+    later tables add 0 rows); otherwise it is raised.
+    """
     b = budget or _Budget(wh, run_id, None)
 
     def events() -> DataFrame:
@@ -125,14 +133,23 @@ def load_star(wh: Warehouse, run_id: str | None = None, budget: _Budget | None =
     def songs() -> DataFrame:
         return wh.table("staging_songs")
 
-    added = {}
-    added["songplays"] = b.write(
-        "songplays", lambda: star.build_songplays(events(), songs(), wh.table("songplays"))
-    )
-    added["users"] = b.write("users", lambda: star.build_users(events()))
-    added["songs"] = b.write("songs", lambda: star.build_songs(songs()))
-    added["artists"] = b.write("artists", lambda: star.build_artists(songs()))
-    added["time"] = b.write("time", lambda: star.build_time(events(), wh.table("time")))
+    builds = {
+        "songplays": lambda: star.build_songplays(events(), songs(), wh.table("songplays")),
+        "users": lambda: star.build_users(events()),
+        "songs": lambda: star.build_songs(songs()),
+        "artists": lambda: star.build_artists(songs()),
+        "time": lambda: star.build_time(events(), wh.table("time")),
+    }
+    added = {t: 0 for t in STAR_ORDER}
+    for table in STAR_ORDER:
+        try:
+            added[table] = b.write(table, builds[table])
+        except Exception as exc:
+            # A NOT NULL violation fails this append; earlier appends stay and
+            # later ones are skipped, as with statements committed one by one.
+            if "NOT NULL violated" not in str(exc) or not stop_on_violation:
+                raise
+            break
     return wh.spark.createDataFrame(
         [(t, added[t]) for t in STAR_ORDER], "table_name string, rows_added bigint"
     )
