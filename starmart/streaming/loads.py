@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import from_epoch_millis, to_epoch_millis
 from ..operators.keys import assign_surrogate_key, current_max
-from ..operators.matching import matched_plays
 from ..plans import star
 from ..schemas import QUARANTINE_SCHEMA, SOURCE_LINE_FIELDS, STAGING_EVENTS, TableSpec
 from ..sources.files import lines_under_prefix
