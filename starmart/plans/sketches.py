@@ -20,7 +20,7 @@ def _play_date() -> F.Column:
     return cal.utc_date(cal.from_epoch_millis("ts")).alias("play_date")
 
 
-def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_listeners(log: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct listeners per day (relative standard deviation ``rsd``)."""
     plays = log.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
     return plays.groupBy(_play_date()).agg(
