@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +20,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,15 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     A cluster session must name one; a local session without one gets a fresh
     folder under the system temporary directory.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} must name a shared folder on a cluster session"
             )
         root = tempfile.mkdtemp(prefix="starmart-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
@@ -45,6 +49,20 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh shared folder that is removed again when the block ends.
+
+    Results read from it must be materialised before then.
+    """
+    folder = fresh_work_dir(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partition count used for explicit repartitions (follows the session)."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
