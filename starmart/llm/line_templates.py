@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 LEADING = 3
+SMALL = 1_000_000  # leaves whose hashes may be sent to all tasks; more are joined by a shuffle
 WILDCARD = "<*>"
 
 
@@ -27,31 +28,30 @@ def _lines(text: Column) -> Column:
 
 def _words(line: Column) -> Column:
     """The words of a line, those with digits as wildcards."""
-    return F.split(F.regexp_replace(F.btrim(line, F.lit(" \t\r")), r"\S*\d\S*", WILDCARD), r"\s+")
+    masked = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", WILDCARD)
+    line = F.when(line.rlike(r"\d"), masked).otherwise(line)
+    return F.split(F.btrim(line, F.lit(" \t\r")), r"\s+")
+
+
+def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
+    """The lines of all texts: the text's hash, the line's place, its words, and its leaf."""
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("doc"), F.posexplode(_lines(F.col("text"))).alias("at", "raw"))
+    lines = texts.select("doc", "at", _words(F.col("raw")).alias("words")).where(F.size("words") >= min_words)
+    return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5, min_fixed: float = 0.6) -> DataFrame:
-    """Lines whose template recurs: ``line``, their hash after digits became wildcards.
+    """Lines whose template recurs: ``doc``, the hash of the text, and ``at``, the line's place.
 
     A template recurs if at least ``min_docs`` documents with different texts have it. It
     needs ``min_words`` words, and of those after the leading ones, which all lines of a leaf
     share, at least the part ``min_fixed`` has to be fixed.
     """
-    texts = docs.select("text").where("text IS NOT NULL").select(F.xxhash64("text").alias("doc"), "text")
-    words = _words(F.col("raw"))
-    lines = (
-        texts.select("doc", F.explode(_lines(F.col("text"))).alias("raw"))
-        .select("doc", words.alias("words"))
-        .where(F.size("words") >= min_words)
-        .select(
-            "doc", F.xxhash64("words").alias("line"), "words",
-            F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"),
-        )
-    )
     # The documents of a leaf: counted as distinct pairs, which are combined before the shuffle.
-    busy = lines.select("leaf", "doc").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
-    busy = busy.select("leaf").checkpoint()
-    inside = lines.join(busy, "leaf").checkpoint()
+    busy = _parsed(docs, min_words).select("leaf", "doc").distinct().groupBy("leaf").count()
+    busy = busy.where(F.col("count") >= min_docs).select("leaf").checkpoint()
+    busy = F.broadcast(busy) if busy.count() <= SMALL else busy
+    inside = _parsed(docs, min_words).join(busy, "leaf").withColumn("line", F.xxhash64("words")).checkpoint()
 
     # One copy of each line with the number of documents that have it, then its words.
     distinct = inside.select("leaf", "line", "words", "doc").distinct()
@@ -67,9 +67,10 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5, min
     )
     templates = templates.where(F.col("n_fixed") >= min_fixed * (F.col("n_words") - LEADING))
     templates = templates.select("leaf", "line", "template").checkpoint()
-    seen = inside.select("leaf", "line", "doc").join(templates, ["leaf", "line"]).select("leaf", "template", "doc").distinct()
-    common = seen.groupBy("leaf", "template").count().where(F.col("count") >= min_docs).checkpoint()
-    return templates.join(common, ["leaf", "template"]).select("line").distinct()
+    seen = inside.select("leaf", "line", "doc", "at").join(templates, ["leaf", "line"]).checkpoint()
+    common = seen.select("leaf", "template", "doc").distinct().groupBy("leaf", "template").count()
+    common = common.where(F.col("count") >= min_docs).checkpoint()
+    return seen.join(common, ["leaf", "template"]).select("doc", "at").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5, min_fixed: float = 0.6) -> DataFrame:
@@ -82,10 +83,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_dropped")
-    common = recurring_lines(docs, min_docs, min_words, min_fixed).checkpoint()
-    texts = docs.select("text").where("text IS NOT NULL").select(F.xxhash64("text").alias("doc"), F.posexplode(_lines(F.col("text"))).alias("at", "raw"))
-    found = texts.select("doc", "at", F.xxhash64(_words(F.col("raw"))).alias("line")).join(common, "line")
-    dropped = found.select("doc", "at").distinct().groupBy("doc").agg(F.collect_list("at").alias("_at")).checkpoint()
+    dropped = recurring_lines(docs, min_docs, min_words, min_fixed)
+    dropped = dropped.groupBy("doc").agg(F.collect_list("at").alias("_at")).checkpoint()
     joined = docs.withColumn("_doc", F.xxhash64("text")).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
     kept = F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains("_at", at))
     text = F.when(F.col("_at").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
