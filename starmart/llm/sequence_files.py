@@ -17,7 +17,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, chain
 from uuid import uuid4
 
 import numpy as np
@@ -31,48 +32,54 @@ from tokenizers import Tokenizer
 from ..session import shuffle_partitions
 
 BATCH = 256
-CACHE = 1_000_000  # known pieces of text; a full cache starts anew
+CACHE = 600_000  # known pieces of text; a full cache starts anew
 
 
 class PieceEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer, remembering pieces of text.
 
     The tokenizer never joins a space and the word after it to the word before, so a text may
-    be cut before every single space between two words, and equal pieces have equal ids.
+    be cut before every single space between two words, and equal pieces have equal ids. New
+    pieces are encoded together: among their tokens, each piece starts at one with a space.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.uint16 if max(vocabulary.values()) < 2**16 else np.uint32
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
         self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        known = self.pieces
-        try:
-            return self._ids(first) + b"".join([known[p] for p in rest]) if self._is_word(first) else self._slow(text)
-        except KeyError:
-            if len(known) > CACHE:
-                known.clear()
-            new = [p for p in dict.fromkeys(rest) if p not in known]
-            if not all(map(self._is_word, new)):
-                return self._slow(text)
-            for piece, found in zip(new, self.tokenizer.encode_batch([f" {p}" for p in new], add_special_tokens=False)):
-                known[piece] = np.array(found.ids, self.dtype).tobytes()
-            return self._ids(first) + b"".join([known[p] for p in rest])
+        new = [piece for piece in dict.fromkeys(rest) if piece not in self.pieces]
+        if not all(map(self._is_word, [first, *new])):
+            # Cut only where single spaces stand between words.
+            return b"".join(self._ids(piece).tobytes() for piece in re.split(r"(?<=\S)(?= \S)", text))
+        if new:
+            if len(self.pieces) > CACHE:
+                self.pieces.clear()
+                new = list(dict.fromkeys(rest))
+            ids = self._ids(" " + " ".join(new))
+            starts = np.flatnonzero(self.spaced[ids]).tolist()
+            for piece, start, end in zip(new, starts, [*starts[1:], len(ids)], strict=True):
+                self.pieces[piece] = ids[start:end].tobytes()
+        return self._ids(first).tobytes() + b"".join([self.pieces[piece] for piece in rest])
 
     @staticmethod
     def _is_word(piece: str) -> bool:
         """Whether the piece neither is empty nor begins or ends with white space."""
         return piece != "" and not piece[0].isspace() and not piece[-1].isspace()
 
-    def _slow(self, text: str) -> bytes:
-        """Cut only where single spaces stand between words."""
-        pieces = re.split(r"(?<=\S)(?= \S)", text)
-        return b"".join(map(self._ids, pieces))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One for each worker process, so that tasks share what is known."""
+    return PieceEncoder(tokenizer_json)
 
 
 def write_sequences(
@@ -85,10 +92,8 @@ def write_sequences(
     attempt at it, and only files of finished tasks are returned, so lost executors do no
     harm. No documents give no files. Other columns are ignored.
     """
-    encoders: list[PieceEncoder] = []
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoders[0] if encoders else PieceEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         part = TaskContext.get().partitionId()
         texts = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1)))
         ids = ((doc_id, encoder.encode(text.as_py() or "")) for doc_id, text in texts)
@@ -98,7 +103,7 @@ def write_sequences(
         name = f"part-{part:05d}-{uuid4().hex}.arrow"
         place.create_dir(path, recursive=True)
         with place.open_output_stream(f"{path}/{name}") as out:
-            _write_file(out, (x for rest in ([first], ids) for x in rest), length, end_id, encoder.dtype)
+            _write_file(out, chain([first], ids), length, end_id, encoder.dtype)
         yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([f"{folder}/{name}"])], ["part", "file"])
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text")
