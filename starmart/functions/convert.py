@@ -50,7 +50,7 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> tuple[Colu
 
     integral = _integral_name(target)
     if isinstance(source, T.StringType):
-        blank = F.trim(value) == ""
+        blank = value == ""
         if integral:
             num = value.try_cast(_DEC)
             lo, hi = _RANGES[integral]
@@ -105,13 +105,3 @@ def strict(converted: Column, problem: Column, column_name: str) -> Column:
         problem.isNotNull(),
         F.raise_error(F.concat(F.lit(f"cannot load column {column_name}: "), problem)),
     ).otherwise(converted)
-
-
-def millis_problem(ms_text: Column) -> tuple[Column, Column]:
-    """Epoch-millisecond text to a BIGINT with a problem text (as ``convert``)."""
-    return convert(ms_text, T.StringType(), T.LongType())
-
-
-def user_id_text(user_id: Column) -> Column:
-    """A raw user id as decimal text, with the anonymous ``''`` as NULL."""
-    return F.when(user_id == "", F.lit(None)).otherwise(user_id.cast("string"))

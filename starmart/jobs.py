@@ -17,7 +17,7 @@ from .schemas import STAGING_EVENTS
 from .session import fresh_work_dir, use_utc
 from .sources import files, mapping
 from .streaming import loads as streams
-from .sources.json_lines import split_json_lines
+from .sources.json_lines import write_json_lines
 from .sources.tables import read_table, stage_events, stage_songs
 from .warehouse import Warehouse
 
@@ -43,11 +43,18 @@ def entry_matched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.matched_fact_rows(_events(spark, data_dir), _songs(spark, data_dir))
 
 
+def _appended(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to a star table, which fails on a NULL in a required column; return what was written."""
+    wh = _warehouse(spark)
+    wh.append(table, rows)
+    return wh.written(table)
+
+
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return star.build_songplays(
+    return _appended(spark, "songplays", star.build_songplays(
         _events(spark, data_dir), _songs(spark, data_dir), _t(spark, data_dir, "loaded_plays")
-    )
+    ))
 
 
 def assign_songplay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,26 +72,27 @@ def new_plays_not_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
         p,
         _t(spark, data_dir, "loaded_plays"),
         [("user_id", "user_id"), ("start_time", "start_time"), ("session_id", "session_id")],
-        range_col=("start_time", "start_time"),
+        time_range=(p, "start_time", "start_time"),
     )
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return star.build_users(_events(spark, data_dir))
+    return _appended(spark, "users", star.build_users(_events(spark, data_dir)))
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_songs(_songs(spark, data_dir))
+    return _appended(spark, "songs", star.build_songs(_songs(spark, data_dir)))
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_artists(_songs(spark, data_dir))
+    return _appended(spark, "artists", star.build_artists(_songs(spark, data_dir)))
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return star.build_time(_events(spark, data_dir), _t(spark, data_dir, "loaded_time_keys"))
+    rows = star.build_time(_events(spark, data_dir), _t(spark, data_dir, "loaded_time_keys"))
+    return _appended(spark, "time", rows)
 
 
 def new_time_keys_not_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,10 +312,7 @@ def load_event_files_quarantined(spark: SparkSession, data_dir: str) -> DataFram
     use_utc(spark)
     paths = _paths(spark, data_dir)
     wh = _warehouse(spark)
-    good, bad = split_json_lines(_lines(spark, data_dir), STAGING_EVENTS, paths)
-    loaded_dir = f"{wh.root}/_loaded_lines"
-    good.write.parquet(loaded_dir)
-    loaded = spark.read.parquet(loaded_dir)
+    loaded, bad = write_json_lines(_lines(spark, data_dir), STAGING_EVENTS, paths, f"{wh.root}/_parsed")
     bad.write.parquet(f"{wh.root}/_quarantine")
     wh.append("staging_events", loaded.drop("path", "line_no"))
     return loaded
@@ -450,14 +455,14 @@ def predict_paid_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- streaming
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """The files of one delivered table in ``data_dir``, read as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+def _table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 100
+) -> DataFrame:
+    """One delivered table, a single file or a folder of part files, read as a stream."""
+    folder = f"{data_dir}/{name}.parquet"
+    if files.is_folder(spark, folder):
+        return streams.file_stream(spark, folder, schema, files_per_batch)
+    return streams.file_stream(spark, data_dir, schema, files_per_batch, only=f"{name}.parquet")
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:

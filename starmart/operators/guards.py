@@ -23,22 +23,21 @@ def anti_join_existing(
     new: DataFrame,
     target: DataFrame,
     pairs: Sequence[tuple[str, str]],
-    range_col: tuple[str, str] | None = None,
+    time_range: tuple[DataFrame, str, str] | None = None,
 ) -> DataFrame:
     """Rows of ``new`` with no target row equal on every ``(new_col, target_col)``.
 
-    ``range_col = (new_col, target_col)`` limits the target scan to the time
-    span of the new rows, which keeps an incremental load from reading the
-    whole history of the target.
+    ``time_range = (source, source_col, target_col)`` limits the target scan to the
+    time span of ``source``, which keeps an incremental load from reading the whole
+    history of the target. ``source`` holds the times of all new rows, and is best
+    taken from before any join that made them.
     """
     t_cols = [t for _, t in pairs]
     tgt = target.select(*t_cols)
-    if range_col is not None:
-        n_col, t_col = range_col
-        bounds = new.agg(F.min(n_col).alias("lo"), F.max(n_col).alias("hi"))
-        lo = bounds.select("lo").scalar()
-        hi = bounds.select("hi").scalar()
-        tgt = tgt.where((F.col(t_col) >= lo) & (F.col(t_col) <= hi))
+    if time_range is not None:
+        source, s_col, t_col = time_range
+        span = source.agg(F.struct(F.min(s_col).alias("lo"), F.max(s_col).alias("hi")).alias("span")).scalar()
+        tgt = tgt.where(F.col(t_col).between(span.getField("lo"), span.getField("hi")))
     tgt = tgt.select(*[F.col(t).alias(f"_t_{i}") for i, t in enumerate(t_cols)])
     cond: Column | None = None
     for i, (n, _) in enumerate(pairs):

@@ -38,11 +38,6 @@ def plays_with_matches(plays: DataFrame, records: DataFrame) -> DataFrame:
     return plays.join(records, _condition(plays, records), "left")
 
 
-def has_match(plays: DataFrame, records: DataFrame) -> DataFrame:
-    """Plays that match at least one record (each play once)."""
-    keys = records.select(*RECORD_KEYS).distinct()
-    return plays.join(keys, _condition(plays, keys), "left_semi")
-
 
 def without_match(plays: DataFrame, records: DataFrame) -> DataFrame:
     """Plays that match no record."""

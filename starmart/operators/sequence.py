@@ -70,7 +70,7 @@ def ordered_scan(
     ranged = ranged.checkpoint(eager=True)
 
     w = Window.partitionBy(_PID, *keys).orderBy(*_sort_exprs(order))
-    local = ranged.withColumn("_local_no", F.row_number().over(w))
+    local = ranged.withColumn("_local_no", F.row_number().over(w).cast("bigint"))
     for c in lag_cols:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
     sums = dict(running_sums or {})
@@ -110,7 +110,7 @@ def ordered_scan(
     out = joined
     if number_as:
         out = out.withColumn(
-            number_as, (F.col("_local_no") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
+            number_as, (F.col("_local_no") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint")
         )
     for o in sums:
         out = out.withColumn(o, F.col(f"_rs_{o}") + F.coalesce(F.col(f"_base_{o}"), F.lit(0)))
@@ -132,24 +132,3 @@ def number_within(
 ) -> DataFrame:
     """``ROW_NUMBER() OVER (PARTITION BY keys ORDER BY order)``, skew-safe."""
     return ordered_scan(df, keys, order, number_as=out, num_partitions=num_partitions)
-
-
-def previous_within(
-    df: DataFrame, keys: Sequence[str], order: Order, cols: Sequence[str],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """``LAG(c) OVER (PARTITION BY keys ORDER BY order)`` for each column, skew-safe."""
-    return ordered_scan(df, keys, order, lag_cols=cols, num_partitions=num_partitions)
-
-
-def running_sum_within(
-    df: DataFrame, keys: Sequence[str], order: Order, sums: dict[str, str],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """``SUM(col) OVER (PARTITION BY keys ORDER BY order ROWS UNBOUNDED PRECEDING)``."""
-    return ordered_scan(df, keys, order, running_sums=sums, num_partitions=num_partitions)
-
-
-def reverse(order: Order) -> list[tuple[str, bool]]:
-    """The opposite ordering; a previous row under it is the next row."""
-    return [(c, not desc) for c, desc in order]

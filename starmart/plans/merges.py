@@ -17,7 +17,8 @@ def merge_users_latest(latest: DataFrame, target: DataFrame) -> DataFrame:
     """
     cols = star.USER_COLUMNS
     only_target = target.join(latest.select("user_id"), "user_id", "left_anti")
-    kept = latest_per_key(only_target, ["user_id"], cols[1:], cols[1:]).select(*cols)
+    order = ["level", "first_name", "last_name", "gender"]
+    kept = latest_per_key(only_target, ["user_id"], order, cols[1:]).select(*cols)
     return latest.select(*cols).unionByName(kept)
 
 

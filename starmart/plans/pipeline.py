@@ -60,8 +60,9 @@ def schema_listing(spark: SparkSession, event_columns: list[str], song_schema) -
 
 
 def reset_star_schema(wh: Warehouse, event_columns: list[str], song_schema) -> DataFrame:
-    """Drop and recreate all seven tables empty; return their column listing."""
+    """Drop and recreate all seven tables empty, readable by name; return their column listing."""
     wh.reset([s.name for s in STAGING_TABLES + STAR_TABLES])
+    wh.register_views()
     return schema_listing(wh.spark, event_columns, song_schema)
 
 
@@ -176,3 +177,4 @@ def run_etl(
         wh.reset([t for t in WRITE_ORDER], step=reset_step)
     load_staging(wh, lines, paths, song_docs, budget=b)
     load_star(wh, budget=b)
+    wh.register_views()

@@ -21,7 +21,7 @@ from ..sources.json_lines import blank_line
 from . import star
 
 PLAY_PAGE = "NextSong"
-_FILE_RE = r"(\d{4}-\d{2}-\d{2})-events-\d{3}\.json$"
+_FILE_RE = r"(?:^|/)(\d{4}-\d{2}-\d{2})-events-\d{3}\.json$"
 
 
 def _plays(log: DataFrame) -> DataFrame:

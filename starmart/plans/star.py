@@ -70,7 +70,7 @@ def new_fact_rows(events: DataFrame, songs: DataFrame, existing: DataFrame | Non
         rows,
         existing,
         [("user_id", "user_id"), ("start_time", "start_time"), ("session_id", "session_id")],
-        range_col=("start_time", "start_time"),
+        time_range=(known_user_plays(events), "ts", "start_time"),
     )
 
 
@@ -140,8 +140,8 @@ def _user_attrs(df: DataFrame) -> DataFrame:
 
 def build_user_states(events: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct user tuples of plays by users not in ``users`` (SQL NOT IN)."""
-    attrs = _user_attrs(plays(events))
-    return not_in_existing(attrs, users, "user_id", "user_id").distinct()
+    attrs = _user_attrs(plays(events)).distinct()
+    return not_in_existing(attrs, users, "user_id", "user_id")
 
 
 def build_users_by_max_ts(events: DataFrame) -> DataFrame:

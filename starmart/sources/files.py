@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from .json_lines import file_body_lines
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever storage Spark reads it from."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def _relative(path_col, base: str):
     base = base.rstrip("/") + "/"
     stripped = F.regexp_replace(path_col, r"^file:(//)?", "")

@@ -53,10 +53,28 @@ def _is_object_text(line: Column) -> Column:
     return F.ltrim(F.regexp_replace(line, r"^\s+", "")).startswith("{")
 
 
+_END = "~end~"
+
+
+def _enclosed(line: Column) -> Column:
+    """The line as the first element of an array that ends with a marker.
+
+    JSON parsers stop after the first value of a text. Text after the object on a line would
+    go unnoticed, but here it takes the marker's place or breaks the array.
+    """
+    return F.concat(F.lit("["), line, F.lit(f',"{_END}"]'))
+
+
+def _is_one_object(v: Column, line: Column) -> Column:
+    """Whether an enclosed line holds one JSON object and nothing else."""
+    end = F.try_variant_get(v, "$[1]", "string")
+    return _is_object_text(line) & F.coalesce(end == _END, F.lit(False))
+
+
 def _typed_columns(v: Column, spec: TableSpec, paths: list[str]) -> list[tuple[str, Column, Column]]:
     out = []
     for field, path in zip(spec.schema.fields, paths):
-        text = F.variant_get(v, path, "string")
+        text = F.variant_get(v, f"$[0]{path[1:]}", "string")
         if isinstance(field.dataType, T.TimestampNTZType):
             ms, problem = convert(text, T.StringType(), T.LongType())
             value = from_epoch_millis(ms)
@@ -85,10 +103,10 @@ def load_json_lines(
     """All-or-nothing load: typed rows, or a failing job on any bad line."""
     _check_paths(spec, paths)
     src = lines.where(~blank_line(F.col("line")))
-    v = F.parse_json(F.col("line"))  # fails the job on malformed text
+    v = F.parse_json(_enclosed(F.col("line")))  # fails the job on malformed text
     not_object = F.when(
-        ~_is_object_text(F.col("line")),
-        F.raise_error(F.concat(F.lit("not a JSON object: "), F.col("path"))),
+        ~_is_one_object(v, F.col("line")),
+        F.raise_error(F.concat(F.lit("not one JSON object: "), F.col("path"))),
     )
     cols = [
         strict(value, F.coalesce(problem, not_object), name).alias(name)
@@ -107,23 +125,44 @@ def split_json_lines(
     lands in exactly one of the two.
     """
     _check_paths(spec, paths)
-    v = F.try_parse_json(F.col("line"))
+    parsed = _with_reason(lines, spec, paths)
+    return _good_and_bad(parsed, [value.alias(name) for name, value, _ in _typed_columns(F.col("_v"), spec, paths)])
+
+
+def write_json_lines(
+    lines: DataFrame, spec: TableSpec, paths: list[str], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """As ``split_json_lines``, but each line is parsed once and written to ``folder``.
+
+    Both results read what was written.
+    """
+    _check_paths(spec, paths)
+    typed = [value.alias(name) for name, value, _ in _typed_columns(F.col("_v"), spec, paths)]
+    parsed = _with_reason(lines, spec, paths)
+    good = F.when(F.col("_reason").isNull(), F.struct(*typed)).alias("_good")
+    parsed.select("path", "line_no", "line", "_reason", good).write.parquet(folder)
+    written = lines.sparkSession.read.parquet(folder)
+    return _good_and_bad(written, [F.col(f"_good.{name}") for name in spec.columns])
+
+
+def _with_reason(lines: DataFrame, spec: TableSpec, paths: list[str]) -> DataFrame:
+    """The non-blank lines with their parsed value ``_v`` and why they are bad, ``_reason``."""
+    v = F.try_parse_json(_enclosed(F.col("line")))
     typed = _typed_columns(F.col("_v"), spec, paths)
     problems = [
         F.when(p.isNotNull(), F.concat(F.lit(f"{name}: "), p)) for name, _, p in typed
     ]
     reason = (
         F.when(F.col("_v").isNull(), F.lit("malformed JSON"))
-        .when(~_is_object_text(F.col("line")), F.lit("not a JSON object"))
+        .when(~_is_one_object(F.col("_v"), F.col("line")), F.lit("not one JSON object"))
         .otherwise(F.coalesce(*problems))
     )
-    parsed = (
-        lines.where(~blank_line(F.col("line")))
-        .withColumn("_v", v)
-        .withColumn("_reason", reason)
-    )
+    return lines.where(~blank_line(F.col("line"))).withColumn("_v", v).withColumn("_reason", reason)
+
+
+def _good_and_bad(parsed: DataFrame, values: list[Column]) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("_reason").isNull()).select(
-        *[value.alias(name) for name, value, _ in typed],
+        *values,
         F.col("path"),
         F.col("line_no").cast("int").alias("line_no"),
     )

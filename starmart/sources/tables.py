@@ -61,11 +61,3 @@ def stage_songs(raw: DataFrame) -> DataFrame:
     return raw.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SONGS.schema.fields]
     )
-
-
-def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_events(read_table(spark, data_dir, "play_log"))
-
-
-def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_songs(read_table(spark, data_dir, "song_catalog"))

@@ -15,6 +15,7 @@ aggregate, so an older, late play can never replace a newer one).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.calendar import from_epoch_millis, to_epoch_millis
-from ..operators.keys import assign_surrogate_key, current_max
+from ..operators.keys import assign_surrogate_key
 from ..plans import star
 from ..schemas import QUARANTINE_SCHEMA, SOURCE_LINE_FIELDS, STAGING_EVENTS, TableSpec
 from ..sources.files import lines_under_prefix
-from ..sources.json_lines import split_json_lines
+from ..sources.json_lines import split_json_lines, write_json_lines
 from ..warehouse import Warehouse
 
 LINE_SCHEMA = T.StructType(
@@ -60,11 +61,14 @@ HOURLY = TableSpec(
 )
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving under ``path``."""
+def file_stream(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 100, only: str = "*"
+) -> DataFrame:
+    """A stream of the Parquet files arriving under ``path`` whose names match ``only``."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", only)
         .parquet(path)
     )
 
@@ -101,7 +105,7 @@ def ingest_log_lines(wh: Warehouse, lines: DataFrame, paths: list[str], checkpoi
         wh.specs.setdefault(spec.name, spec)
 
     def write(batch: DataFrame, step: str) -> None:
-        good, bad = split_json_lines(batch, STAGING_EVENTS, paths)
+        good, bad = write_json_lines(batch, STAGING_EVENTS, paths, f"{wh.root}/_parsed/{uuid.uuid4().hex}")
         done = wh.committed_steps()
         if f"{step}:good" not in done:
             wh.append("loaded_lines", good, step=f"{step}:good")
@@ -127,10 +131,13 @@ def songplays_dedup(
     fresh = rows.join(guard, ["user_id", "start_time", "session_id"], "left_anti")
     distinct = fresh.dropDuplicates(["user_id", "start_time", "session_id", "song_id", "artist_id"])
 
+    # The largest id is looked up once; from then on each batch adds its rows to it.
+    last_id = wh.table("songplays").agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
+
     def write(batch: DataFrame, step: str) -> None:
-        start = current_max(wh.table("songplays"), "songplay_id")
-        keyed = assign_surrogate_key(batch, "songplay_id", star.FACT_COLUMNS, start_after=start)
-        wh.append("songplays", keyed, step=step)
+        nonlocal last_id
+        keyed = assign_surrogate_key(batch, "songplay_id", star.FACT_COLUMNS, start_after=last_id)
+        last_id += wh.append("songplays", keyed, step=step)
 
     _drain(distinct, once_per_batch(wh, "songplays", write), checkpoint)
 

@@ -37,9 +37,6 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-class NotNullViolation(RuntimeError):
-    pass
-
 
 def enforce_not_null(df: DataFrame, columns: tuple[str, ...] | list[str], table: str) -> DataFrame:
     """Fail the job on the first NULL in any of ``columns`` (checked per row)."""
@@ -123,7 +120,7 @@ class Warehouse:
     def _folders(self, name: str) -> list[str]:
         folders: list[str] = []
         for r in self.log():
-            if r["table_name"] != name:
+            if name not in r["table_name"].split(","):
                 continue
             if r["action"] in ("reset", "replace"):
                 folders = []
@@ -139,9 +136,16 @@ class Warehouse:
         return self.spark.read.schema(spec.schema).parquet(*folders)
 
     def reset(self, names: list[str] | None = None, step: str | None = None) -> None:
-        """Drop and recreate tables empty: later reads ignore earlier writes."""
-        for name in names or list(self.specs):
-            self._record(name, "reset", "", step or "", 0)
+        """Drop and recreate tables empty: later reads ignore earlier writes.
+
+        One record covers all tables, so a reset happens as a whole or not at all.
+        """
+        self._record(",".join(names or self.specs), "reset", "", step or "", 0)
+
+    def register_views(self) -> None:
+        """Let SQL statements of the session read the tables by name."""
+        for name in self.specs:
+            self.table(name).createOrReplaceTempView(name)
 
     def append(
         self, name: str, df: DataFrame, step: str | None = None, commit: bool = True,
@@ -193,7 +197,7 @@ class Warehouse:
     def _live(self, name: str) -> list[dict]:
         live: list[dict] = []
         for r in self.log():
-            if r["table_name"] != name:
+            if name not in r["table_name"].split(","):
                 continue
             if r["action"] in ("reset", "replace"):
                 live = []
@@ -204,7 +208,3 @@ class Warehouse:
 
 def spec(name: str) -> TableSpec:
     return BY_NAME[name]
-
-
-def new_root(base: str) -> str:
-    return os.path.join(base, f"warehouse-{uuid.uuid4().hex[:12]}")
