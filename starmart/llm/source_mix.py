@@ -56,7 +56,7 @@ def choose_blocks(sizes: np.ndarray, target: float, rng: np.random.Generator) ->
     rounds, rest = divmod(target, sizes.sum())
     taken = np.zeros(len(sizes), int)
     for block in rng.permutation(len(sizes)):
-        if sizes[block] <= rest:
+        if 0 < sizes[block] <= rest:
             taken[block] = 1
             rest -= sizes[block]
     while True:

@@ -3,8 +3,8 @@
 A template is a host with a path in which variable segments are wildcards. The tree of
 templates grows level by level. At each level, a segment keeps a branch of its own only if
 it is frequent below its parent and its share of blocked URLs differs clearly from the
-parent's; all other segments merge into one wildcard branch. Shares are smoothed towards
-the share over all labelled URLs, so branches without labels stay near it. A URL that no
+parent's; all other segments merge into one wildcard branch. Shares are smoothed towards one
+half, where branches without labels stay. A URL that no
 rule decides is blocked if nearly all of its template's smoothed labels are.
 
 Everything is built from DataFrame functions over distinct host and path pairs.
@@ -21,7 +21,7 @@ from ..session import checkpoint_root
 
 DEPTH = 6
 WILDCARD = "*"
-PRIOR = 4.0  # labels that the overall share counts for
+PRIOR = 4.0  # labels, half of them blocked, that every template starts with
 
 
 def host_of(url: Column) -> Column:
@@ -61,15 +61,14 @@ def path_templates(urls: DataFrame, min_share: float = 0.05, min_count: int = 5,
     """
     checkpoint_root(urls.sparkSession)
     sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
-    overall = urls.agg(F.sum("blocked") / F.sum("labelled")).first()[0] or 0.0
-    purity = (F.col("blocked") + PRIOR * overall) / (F.col("labelled") + PRIOR)
+    purity = (F.col("blocked") + PRIOR / 2) / (F.col("labelled") + PRIOR)
     nodes = urls.withColumns({
         "_segments": F.filter(F.split("path", "/"), lambda s: s != ""),
         "template": F.col("host"),
     }).checkpoint()
     depth = min(DEPTH, nodes.agg(F.max(F.size("_segments"))).first()[0] or 0)
     for level in range(depth):
-        below = nodes.where(F.size("_segments") > level).withColumn("segment", F.col("_segments")[level])
+        below = nodes.where(F.size("_segments") > level).withColumn("segment", F.get("_segments", F.lit(level)))
         branches = below.groupBy("template", "segment").agg(*sums).checkpoint()
         parents = branches.groupBy("template").agg(*sums)
         parents = parents.select("template", F.col("n").alias("n_parent"), purity.alias("parent"))
@@ -80,7 +79,7 @@ def path_templates(urls: DataFrame, min_share: float = 0.05, min_count: int = 5,
             & (F.abs(purity - F.col("parent")) >= distinct_at * error)
         )
         kept = branches.join(parents, "template").where(own).select("template", F.col("segment").alias("own")).checkpoint()
-        here = (nodes.template == kept.template) & (nodes._segments[level] == kept.own)
+        here = (nodes.template == kept.template) & (F.get(nodes._segments, F.lit(level)) == kept.own)
         step = F.when(F.size("_segments") > level, F.concat(F.lit("/"), F.coalesce("own", F.lit(WILDCARD))))
         nodes = nodes.join(kept, here, "left").select(
             *urls.columns, "_segments", F.concat(nodes.template, F.coalesce(step, F.lit(""))).alias("template")
