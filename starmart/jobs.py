@@ -122,6 +122,19 @@ def search_songplays(spark: SparkSession, data_dir: str, user_id: str = "7") ->
     )
 
 
+def search_star_by_sql(spark: SparkSession, data_dir: str, text: str = star.WEEKEND_SEARCH) -> DataFrame:
+    """Run SQL text over the loaded star tables ``songplays, users, songs, artists, time``."""
+    use_utc(spark)
+    songs = _t(spark, data_dir, "song_catalog")
+    return star.search_by_sql({
+        "songplays": _t(spark, data_dir, "loaded_plays"),
+        "users": _t(spark, data_dir, "loaded_users"),
+        "songs": star.build_songs(songs),
+        "artists": star.build_artists(songs),
+        "time": _t(spark, data_dir, "loaded_time_keys").select(*calendar_columns("start_time")),
+    }, text)
+
+
 # --------------------------------------------------------------------- reports
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +226,24 @@ def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.song_transitions(_log(spark, data_dir))
 
 
+def listening_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reports.listening_cube(_fact(spark, data_dir))
+
+
 # ---------------------------------------------------------------- quality checks
 
 
+def catalogue_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.catalogue_duration_drift(_log(spark, data_dir), _t(spark, data_dir, "song_catalog"))
+
+
+def reconcile_log_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reconcile_log_with_facts(
+        _log(spark, data_dir), _t(spark, data_dir, "song_catalog"), _t(spark, data_dir, "loaded_plays")
+    )
+
+
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_duplicate_keys(
         _t(spark, data_dir, "song_catalog"), _t(spark, data_dir, "loaded_plays"),

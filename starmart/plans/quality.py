@@ -157,3 +157,54 @@ def late_log_lines(lines: DataFrame) -> DataFrame:
         "path", "line_no", "file_date", "event_date",
         F.datediff("file_date", "event_date").cast("int").alias("days_late"),
     )
+
+
+def catalogue_duration_drift(log: DataFrame, catalogue: DataFrame, rounding: float = 0.000005) -> DataFrame:
+    """Songs with plays whose length differs from every catalogue duration by more than rounding.
+
+    Plays are counted per length before the join, so a popular song meets the catalogue once
+    for each of its lengths.
+    """
+    lengths = _plays(log).where(F.col("length").isNotNull()).groupBy("song", "artist", "length").agg(F.count("*").alias("n"))
+    durations = catalogue.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "duration").distinct()
+    drift = F.min(F.abs(F.col("length") - F.col("duration")))
+    drifts = lengths.join(durations, ["song", "artist"]).groupBy("song", "artist", "length", "n").agg(drift.alias("drift"))
+    drifted = F.col("drift") > rounding
+    return drifts.groupBy("song", "artist").agg(
+        F.sum("n").alias("plays"),
+        F.sum(F.when(drifted, F.col("n")).otherwise(0)).alias("drifted_plays"),
+        F.max("drift").alias("max_drift"),
+    ).where("drifted_plays > 0")
+
+
+def reconcile_log_with_facts(log: DataFrame, catalogue: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per day: plays that should be facts, facts loaded, and where the two disagree.
+
+    A play and a fact are the same if user, time and session are equal; a NULL session
+    equals nothing.
+    """
+    key = ["user_id", "start_time", "session_id"]
+    records = catalogue.select(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")
+    )
+    known = _plays(log).where("userId != ''").join(records, ["song", "artist", "length"], "left_semi")
+    expected = known.select(
+        F.col("userId").alias("user_id"), cal.from_epoch_millis("ts").alias("start_time"),
+        F.col("sessionId").cast("string").alias("session_id"),
+    ).distinct()
+    copies = fact.groupBy(*key, "song_id", "artist_id").agg((F.count("*") - 1).alias("n"))
+    counts = {
+        "expected": expected.withColumn("n", F.lit(1)),
+        "loaded": fact.withColumn("n", F.lit(1)),
+        "missing": expected.join(fact, key, "left_anti").withColumn("n", F.lit(1)),
+        "unexplained": fact.join(expected, key, "left_anti").withColumn("n", F.lit(1)),
+        "repeated": copies,
+    }
+    rows = None
+    for name, found in counts.items():
+        part = found.select(
+            F.to_date("start_time").alias("play_date"),
+            *((F.col("n") if c == name else F.lit(0)).cast("bigint").alias(c) for c in counts),
+        )
+        rows = part if rows is None else rows.union(part)
+    return rows.groupBy("play_date").agg(*(F.sum(c).alias(c) for c in counts))

@@ -345,3 +345,16 @@ def song_transitions(log: DataFrame) -> DataFrame:
         F.col("song").alias("to_song"),
         F.col("artist").alias("to_artist"),
     ).agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("sessionId").alias("sessions"))
+
+
+def listening_cube(fact: DataFrame) -> DataFrame:
+    """Plays and distinct listeners for every subset of month, level and location.
+
+    ``all_<dimension>s`` tells a total over a dimension from a group whose value is NULL.
+    """
+    rows = fact.select(F.date_format("start_time", "yyyy-MM").alias("month"), "level", "location", "user_id")
+    return rows.cube("month", "level", "location").agg(
+        *((F.grouping(c) == 1).alias(f"all_{c}s") for c in ("month", "level", "location")),
+        F.count("*").alias("plays"),
+        F.countDistinct("user_id").alias("listeners"),
+    )

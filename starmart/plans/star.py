@@ -180,3 +180,20 @@ def search_songplays(
         .join(firsts, "user_id", "left")
         .select("songplay_id", "start_time", "level", "session_id", "title", "artist_name", "first_name")
     )
+
+
+#: Weekend plays by women of songs from 2000 or later whose artist has a known latitude.
+WEEKEND_SEARCH = """
+SELECT * FROM songplays p
+WHERE EXISTS (SELECT 1 FROM time t WHERE t.start_time = p.start_time AND t.weekday IN (0, 6))
+  AND EXISTS (SELECT 1 FROM users u WHERE u.user_id = p.user_id AND u.gender = 'F')
+  AND EXISTS (SELECT 1 FROM songs s WHERE s.song_id = p.song_id AND s.year >= 2000)
+  AND EXISTS (SELECT 1 FROM artists a WHERE a.artist_id = p.artist_id AND a.latitude IS NOT NULL)
+"""
+
+
+def search_by_sql(tables: dict[str, DataFrame], text: str = WEEKEND_SEARCH) -> DataFrame:
+    """The result of a SELECT over ``tables``, each of which answers to its name."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return next(iter(tables.values())).sparkSession.sql(text)
