@@ -3,6 +3,7 @@
 import os
 
 from starmart import jobs
+from starmart.plans import star
 
 
 def _plan(df) -> str:
@@ -11,14 +12,22 @@ def _plan(df) -> str:
 
 def test_no_python_udfs_in_core_builds(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    for name in ["build_songplays", "build_users", "build_time", "session_summary", "level_changes"]:
-        plan = _plan(getattr(jobs, name)(spark, d))
+    events, songs = jobs._events(spark, d), jobs._songs(spark, d)
+    rows = {
+        "songplays": star.build_songplays(events, songs, jobs._fact(spark, d)),
+        "users": star.build_users(events),
+        "time": star.build_time(events, None),
+        "sessions": jobs.session_summary(spark, d),
+        "levels": jobs.level_changes(spark, d),
+    }
+    for name, df in rows.items():
+        plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
 def test_time_build_reads_only_the_time_column(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    df = jobs.build_time(spark, d)
+    df = star.build_time(jobs._events(spark, d), None)
     plan = _plan(df)
     scans = [line for line in plan.splitlines() if "play_log" in line and "ReadSchema" in line]
     assert scans and all("ReadSchema: struct<ts:bigint>" in s for s in scans)
