@@ -287,6 +287,10 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_log_lines(_t(spark, data_dir, "log_lines"))
 
 
+def audit_log_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_log_keys(_t(spark, data_dir, "log_lines"), _event_columns(spark, data_dir))
+
+
 # --------------------------------------------------------------- sources, loads
 
 
@@ -464,6 +468,14 @@ def upsert_songs_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("songs")
 
 
+def merge_song_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge timed catalogue deliveries into the songs table; return each song's versions over time."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    wh.append("songs", star.build_songs(_songs(spark, data_dir)))
+    return merges.merge_song_deliveries(wh, _t(spark, data_dir, "song_deliveries"))
+
+
 def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_daily_listeners(_log(spark, data_dir))
 
@@ -529,5 +541,5 @@ def stream_latest_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     wh = _warehouse(spark)
     schema = _t(spark, data_dir, "play_log").schema
-    streams.latest_user_state(wh, _table_stream(spark, data_dir, "play_log", schema), f"{wh.root}/_stream_ckpt")
-    return wh.table("users")
+    log = _table_stream(spark, data_dir, "play_log", schema)
+    return streams.latest_user_state(wh, log, f"{wh.root}/_stream_ckpt")

@@ -7,9 +7,8 @@ requests, so such a window would grow with the data on a single core.
 
 Here the rows are range-partitioned on ``(key, order)`` instead. Spark samples
 the sort keys, so a hot key is cut into several contiguous partitions of
-ordinary size; that partitioning is checkpointed once so every later step sees
-the same assignment. The window then runs per ``(range partition, key)``, which is
-bounded by one partition. What crosses a partition boundary, the running count
+ordinary size. The window then runs once per ``(range partition, key)``, which is
+bounded by one partition, and its result is written to the session's shared folder. What crosses a partition boundary, the running count
 and the last row of the same key in earlier partitions, comes from a carry table
 with at most one row per range partition. That bound makes a broadcast of the
 carry table safe at any data size.
@@ -24,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, shuffle_partitions
+from ..session import fresh_work_dir, shuffle_partitions
 
 _PID = "_seq_part"
 
@@ -61,14 +60,6 @@ def ordered_scan(
     n = num_partitions or shuffle_partitions(df.sparkSession)
     sort = [F.col(k).asc_nulls_first() for k in keys] + _sort_exprs(order)
     ranged = df.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id())
-    # Two branches read the ranged rows: the rows themselves and the carry
-    # table. The optimizer prunes them differently, so without a shared copy
-    # each would sample its own range bounds. A reliable checkpoint in the
-    # session's shared folder fixes one assignment of rows to partitions and
-    # cuts the lineage, so a lost executor cannot change it either.
-    checkpoint_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
-
     w = Window.partitionBy(_PID, *keys).orderBy(*_sort_exprs(order))
     local = ranged.withColumn("_local_no", F.row_number().over(w).cast("bigint"))
     for c in lag_cols:
@@ -79,8 +70,15 @@ def ordered_scan(
         local = local.withColumn(f"_rs_{out_name}", F.sum(col).over(upto))
     local = local.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
 
+    # The rows and the carry table both need the window's result and must see the same range
+    # bounds, which Spark samples anew for each plan. Written once, both are certain, also
+    # when an executor is lost.
+    folder = fresh_work_dir(df.sparkSession, "ordered-scan")
+    local.write.parquet(folder)
+    local, written = (df.sparkSession.read.schema(local.schema).parquet(folder) for _ in range(2))
+
     # One row per (range partition, key): its row count and its last row.
-    groups = local.where("_is_last").select(
+    groups = written.where("_is_last").select(
         _PID,
         *[F.col(k).alias(f"_ck_{i}") for i, k in enumerate(keys)],
         F.col("_local_no").alias("_cnt"),

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from ..schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, STAGING_TABLES, type_name
 from ..sources.json_lines import file_body_lines, load_json_lines, name_paths
-from ..sources.files import lines_under_prefix
+from ..sources.files import lines_under_prefix, read_lines
+from ..sources.mapping import checked_paths, read_mapping
 from ..warehouse import Warehouse
 from . import star
 
 STAR_ORDER = ["songplays", "users", "songs", "artists", "time"]
 WRITE_ORDER = ["staging_events", "staging_songs"] + STAR_ORDER
 EVENT_PREFIX = "log_data"
+SONG_PREFIX = "song_data"
 
 _KEY_RE = re.compile(r"""^\$\[['"](.*)['"]\]$|^\$\.([A-Za-z_][A-Za-z0-9_]*)$""")
 
@@ -178,3 +180,13 @@ def run_etl(
     load_staging(wh, lines, paths, song_docs, budget=b)
     load_star(wh, budget=b)
     wh.register_views()
+
+
+def run_etl_from_files(wh: Warehouse, base: str, mapping_file: str, run_id: str | None = None) -> None:
+    """``run_etl`` on the raw files under ``base``, found by their key prefixes.
+
+    Log files start with ``log_data`` and catalogue files with ``song_data``, at any depth.
+    """
+    paths = checked_paths(read_mapping(wh.spark, mapping_file))
+    songs = read_lines(wh.spark, base, SONG_PREFIX).withColumnRenamed("line", "body")
+    run_etl(wh, read_lines(wh.spark, base, EVENT_PREFIX), paths, songs, run_id=run_id)

@@ -17,7 +17,7 @@ from ..functions.convert import convert
 from ..operators.keys import duplicate_keys, timestamp_text
 from ..operators.latest import count_at_max
 from ..operators.matching import near_matches, plays_with_matches
-from ..sources.json_lines import blank_line
+from ..sources.json_lines import blank_line, json_objects
 from . import star
 
 PLAY_PAGE = "NextSong"
@@ -208,3 +208,23 @@ def reconcile_log_with_facts(log: DataFrame, catalogue: DataFrame, fact: DataFra
         )
         rows = part if rows is None else rows.union(part)
     return rows.groupBy("play_date").agg(*(F.sum(c).alias(c) for c in counts))
+
+
+def audit_log_keys(lines: DataFrame, mapped: list[str]) -> DataFrame:
+    """Top-level keys and value types of the raw log, and whether the load maps the key.
+
+    Lines that are not exactly one JSON object are ignored. ``mapped`` are the keys that the
+    path mapping reads; the load loses the values of all others.
+    """
+    values = json_objects(lines).lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("object").outer()))
+    kind = F.schema_of_variant("value")
+    value_type = (
+        F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    )
+    per_file = values.groupBy("key", value_type.alias("value_type"), "path").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_file.groupBy("key", "value_type")
+        .agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("files"))
+        .withColumn("mapped", F.col("key").isin(mapped))
+    )

@@ -55,28 +55,28 @@ def plays_per_hour_of_day(fact: DataFrame) -> DataFrame:
 
 
 def _top(fact: DataFrame, key: str, limit: int, extra: list[Column]) -> DataFrame:
-    counts = fact.groupBy(key).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("user_id").alias("listeners"),
-        *extra,
-    )
-    top = counts.orderBy(F.col("plays").desc(), F.col(key).asc_nulls_first()).limit(limit)
-    # The window below sees at most ``limit`` rows.
-    ranked = top.withColumn(
-        "rank",
-        F.row_number().over(Window.orderBy(F.col("plays").desc(), F.col(key).asc_nulls_first())),
+    """The ``limit`` most played keys with rank and plays; listeners are only counted for these."""
+    order = [F.col("plays").desc(), F.col(key).asc_nulls_first()]
+    top = fact.groupBy(key).agg(F.count(F.lit(1)).alias("plays")).orderBy(*order).limit(limit)
+    # The window sees at most ``limit`` rows, and as many are broadcast.
+    ranked = top.select(F.col(key).alias("_key"), "plays", F.row_number().over(Window.orderBy(*order)).alias("rank"))
+    return (
+        fact.join(F.broadcast(ranked), fact[key].eqNullSafe(F.col("_key")))
+        .groupBy("rank", key, "plays")
+        .agg(F.countDistinct("user_id").alias("listeners"), *extra)
     )
-    return ranked
+
+
+def _with_smallest(ranked: DataFrame, catalogue: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """``ranked`` with the smallest ``column`` that the catalogue has for each key."""
+    smallest = catalogue.groupBy(key).agg(F.min(column).alias(name))
+    return ranked.join(smallest, key, "left")
 
 
 def top_songs(fact: DataFrame, catalogue: DataFrame, limit: int = 20) -> DataFrame:
     """Most played songs, ties broken by song_id, with the smallest title."""
     ranked = _top(fact, "song_id", limit, [])
-    titles = (
-        catalogue.join(ranked.select("song_id"), "song_id", "left_semi")
-        .groupBy("song_id").agg(F.min("title").alias("title"))
-    )
-    return ranked.join(titles, "song_id", "left").select(
+    return _with_smallest(ranked, catalogue, "song_id", "title", "title").select(
         F.col("rank").cast("int"), "song_id", "title", "plays", "listeners"
     )
 
@@ -84,11 +84,7 @@ def top_songs(fact: DataFrame, catalogue: DataFrame, limit: int = 20) -> DataFra
 def top_artists(fact: DataFrame, catalogue: DataFrame, limit: int = 20) -> DataFrame:
     """Most played artists, ties broken by artist_id, with the smallest name."""
     ranked = _top(fact, "artist_id", limit, [F.countDistinct("song_id").alias("songs")])
-    names = (
-        catalogue.join(ranked.select("artist_id"), "artist_id", "left_semi")
-        .groupBy("artist_id").agg(F.min("artist_name").alias("name"))
-    )
-    return ranked.join(names, "artist_id", "left").select(
+    return _with_smallest(ranked, catalogue, "artist_id", "artist_name", "name").select(
         F.col("rank").cast("int"), "artist_id", "name", "plays", "listeners", "songs"
     )
 

@@ -14,8 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .json_lines import file_body_lines
-
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in whatever storage Spark reads it from."""
@@ -53,22 +51,22 @@ def list_files(spark: SparkSession, base: str, prefix: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, base: str, prefix: str) -> DataFrame:
     """``(path, text)``: each object under the prefix as one string."""
-    df = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(_prefix_glob(base, prefix))
-    )
+    df = spark.read.option("recursiveFileLookup", "true").text(_prefix_glob(base, prefix), wholetext=True)
     return df.select(
         _relative(F.col("_metadata.file_path"), base).alias("path"), F.col("value").alias("text")
     )
 
 
 def read_lines(spark: SparkSession, base: str, prefix: str) -> DataFrame:
-    """``(path, line_no, line)`` for every object under the prefix."""
-    texts = read_texts(spark, base, prefix)
-    # A file ending in a newline has no line after it.
-    trimmed = texts.select("path", F.regexp_replace("text", r"\n$", "").alias("body"))
-    return file_body_lines(trimmed)
+    """``(path, line)`` for every line of every object under the prefix; large objects are split."""
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(_prefix_glob(base, prefix))
+    )
+    return lines.select(
+        _relative(F.col("_metadata.file_path"), base).alias("path"), F.col("value").alias("line")
+    )
 
 
 # ----------------------------------------------------------- line-table form

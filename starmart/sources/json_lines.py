@@ -18,6 +18,7 @@ Two modes:
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,9 +99,12 @@ def load_json_lines(
     lines: DataFrame,
     spec: TableSpec,
     paths: list[str],
-    keep_source: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """All-or-nothing load: typed rows, or a failing job on any bad line."""
+    """All-or-nothing load: typed rows, or a failing job on any bad line.
+
+    ``keep`` names columns of ``lines`` to keep behind the typed ones.
+    """
     _check_paths(spec, paths)
     src = lines.where(~blank_line(F.col("line")))
     v = F.parse_json(_enclosed(F.col("line")))  # fails the job on malformed text
@@ -112,8 +116,14 @@ def load_json_lines(
         strict(value, F.coalesce(problem, not_object), name).alias(name)
         for name, value, problem in _typed_columns(v, spec, paths)
     ]
-    extra = [F.col("path"), F.col("line_no")] if keep_source else []
-    return src.select(*cols, *extra)
+    return src.select(*cols, *keep)
+
+
+def json_objects(lines: DataFrame) -> DataFrame:
+    """The lines that are exactly one JSON object, with the parsed ``object``."""
+    parsed = lines.withColumn("_v", F.try_parse_json(_enclosed(F.col("line"))))
+    good = parsed.where(_is_one_object(F.col("_v"), F.col("line")))
+    return good.withColumn("object", F.variant_get("_v", "$[0]", "variant")).drop("_v")
 
 
 def split_json_lines(

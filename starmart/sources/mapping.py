@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import STAGING_EVENTS
 from .json_lines import PATH_PATTERN
 
 
+def read_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """``(position, path)`` from a mapping file, a JSON object whose ``jsonpaths`` lists the paths."""
+    content = spark.read.schema("jsonpaths array<string>").option("multiLine", "true").json(path)
+    return content.select(F.posexplode("jsonpaths").alias("_at", "path")).select(
+        (F.col("_at") + 1).alias("position"), "path"
+    )
+
+
 def validate_mapping(json_paths: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``(position, column_name, path, valid)`` for each staging column.
 

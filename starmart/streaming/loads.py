@@ -8,9 +8,8 @@ writes nothing, and the stream's own checkpoint makes a restart resume at the
 first unfinished batch. Together this gives exactly-once results without
 deleting anything.
 
-Stateful parts use Spark's state store: de-duplication of repeated requests,
-hourly windows with a watermark, and the latest state per user (a streaming
-aggregate, so an older, late play can never replace a newer one).
+Stateful parts use Spark's state store: de-duplication of repeated requests and
+hourly windows with a watermark. No batch reads or rewrites a whole table.
 """
 
 from __future__ import annotations
@@ -53,12 +52,21 @@ HOURLY = TableSpec(
             T.StructField("window_end", T.TimestampNTZType()),
             T.StructField("plays", T.LongType()),
             T.StructField("listeners", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
         ]
     ),
     key=("window_start",),
     required=(),
 )
+USER_STATES = TableSpec(
+    "user_states",
+    T.StructType(
+        [T.StructField("user_id", T.StringType())]
+        + [T.StructField(c, T.LongType()) for c in ("ts", "sessionId", "itemInSession")]
+        + [T.StructField(c, T.StringType()) for c in star.USER_COLUMNS[1:]]
+    ),
+    key=("user_id",),
+    required=(),
+)
 
 
 def file_stream(
@@ -85,9 +93,9 @@ def once_per_batch(wh: Warehouse, query: str, write: Callable[[DataFrame, str],
     return run
 
 
-def _drain(stream: DataFrame, fn, checkpoint: str, mode: str = "append") -> None:
+def _drain(stream: DataFrame, fn, checkpoint: str) -> None:
     q = (
-        stream.writeStream.outputMode(mode)
+        stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(fn)
         .trigger(availableNow=True)
@@ -146,10 +154,11 @@ def plays_per_hour(
     wh: Warehouse, lines: DataFrame, paths: list[str], checkpoint: str,
     prefix: str = "log_data/", lateness: str = "7 days",
 ) -> DataFrame:
-    """Hourly play counts by event time; returns the final count per window.
+    """Hourly play counts by event time; returns every hour seen so far.
 
-    The aggregate runs in update mode: each batch writes the windows it
-    changed, and the last write of a window holds its final count.
+    The stream's state counts plays per hour and user. When the watermark closes an hour,
+    its users arrive in one batch, which adds the hour's only row to ``hourly_plays``. The
+    hours that are still open are read from the state, so they stay open to later files.
     """
     wh.specs.setdefault(HOURLY.name, HOURLY)
     good, _ = split_json_lines(lines_under_prefix(lines, prefix), STAGING_EVENTS, paths)
@@ -160,53 +169,47 @@ def plays_per_hour(
         .withColumn("_event", F.timestamp_millis(to_epoch_millis("ts")))
         .withWatermark("_event", lateness)
     )
-    hourly = plays.groupBy(F.window("_event", "1 hour")).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.size(F.collect_set("userId")).cast("bigint").alias("listeners"),
-    )
+    by_user = plays.groupBy(F.window("_event", "1 hour"), "userId").agg(F.count(F.lit(1)).alias("plays"))
 
     def write(batch: DataFrame, step: str) -> None:
-        batch_id = int(step.rsplit(":", 1)[1])
-        out = batch.select(
-            from_epoch_millis(F.unix_millis("window.start")).alias("window_start"),
-            from_epoch_millis(F.unix_millis("window.end")).alias("window_end"),
-            "plays", "listeners", F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        wh.append(HOURLY.name, out, step=step)
-
-    _drain(hourly, once_per_batch(wh, "hourly", write), checkpoint, mode="update")
-    updates = wh.table(HOURLY.name)
-    final = updates.groupBy("window_start").agg(
-        F.max(F.struct("batch_id", "window_end", "plays", "listeners")).alias("_u")
-    )
-    return final.select(
-        "window_start", F.col("_u.window_end").alias("window_end"),
-        F.col("_u.plays").alias("plays"), F.col("_u.listeners").alias("listeners"),
+        wh.append(HOURLY.name, _hours(batch), step=step)
+
+    _drain(by_user, once_per_batch(wh, "hourly", write), checkpoint)
+    state = wh.spark.read.format("statestore").load(checkpoint)
+    still_open = state.select("key.window", "key.userId", F.col("value.count").alias("plays"))
+    return wh.table(HOURLY.name).unionByName(_hours(still_open))
+
+
+def _hours(by_user: DataFrame) -> DataFrame:
+    """One row per hour from the plays per hour and user."""
+    hours = by_user.groupBy("window").agg(F.sum("plays").alias("plays"), F.count("userId").alias("listeners"))
+    return hours.select(
+        from_epoch_millis(F.unix_millis("window.start")).alias("window_start"),
+        from_epoch_millis(F.unix_millis("window.end")).alias("window_end"),
+        "plays", "listeners",
     )
 
 
-def latest_user_state(wh: Warehouse, staged_log: DataFrame, checkpoint: str) -> None:
-    """Keep ``users`` at each user's latest play as staged log files arrive.
+def latest_user_state(wh: Warehouse, staged_log: DataFrame, checkpoint: str) -> DataFrame:
+    """Each user at their latest play, kept current as staged log files arrive.
 
-    The table mirrors the latest state as delivered, so a missing first name
-    is kept rather than rejected.
+    A batch adds the latest play of its own users to ``user_states``; readers take the
+    latest of these, so an older play that arrives late changes nothing. The states are
+    kept as delivered: a missing first name is not rejected.
     """
-    plays = staged_log.where((F.col("page") == star.PLAY_PAGE) & (F.col("userId") != ""))
-    state = plays.groupBy(F.col("userId").cast("string").alias("user_id")).agg(
-        F.max(
-            F.struct(
-                "ts", "sessionId", "itemInSession",
-                F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                "gender", "level",
-            )
-        ).alias("_s")
+    wh.specs.setdefault(USER_STATES.name, USER_STATES)
+    plays = staged_log.where((F.col("page") == star.PLAY_PAGE) & (F.col("userId") != "")).select(
+        F.col("userId").cast("string").alias("user_id"), "ts", "sessionId", "itemInSession",
+        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level",
     )
-    cols = star.USER_COLUMNS
 
     def write(batch: DataFrame, step: str) -> None:
-        changed = batch.select("user_id", *[F.col(f"_s.{c}").alias(c) for c in cols[1:]])
-        current = wh.table("users")
-        kept = current.join(changed.select("user_id"), "user_id", "left_anti")
-        wh.replace("users", kept.unionByName(changed), step=step, check_required=False)
+        wh.append(USER_STATES.name, _latest_states(batch), step=step)
+
+    _drain(plays, once_per_batch(wh, "users", write), checkpoint)
+    return _latest_states(wh.table(USER_STATES.name)).select(*star.USER_COLUMNS)
+
 
-    _drain(state, once_per_batch(wh, "users", write), checkpoint, mode="update")
+def _latest_states(states: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*USER_STATES.columns[1:])).alias("_s")
+    return states.groupBy("user_id").agg(latest).select("user_id", "_s.*")

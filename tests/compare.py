@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = [
-    "play_log", "log_lines", "song_catalog", "song_docs", "json_paths",
+    "play_log", "log_lines", "song_catalog", "song_docs", "song_deliveries", "json_paths",
     "loaded_plays", "loaded_users", "loaded_time_keys",
 ]
 
