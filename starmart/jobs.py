@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.calendar import calendar_columns
-from .plans import exports, merges, pipeline, quality, reports, sketches, star, upgrades
+from .plans import exports, merges, pipeline, quality, recommendations, reports, segments, sketches, star, upgrades
 from .schemas import STAGING_EVENTS
 from .session import fresh_work_dir, use_utc
 from .sources import files, mapping
@@ -492,6 +492,16 @@ def predict_paid_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     return upgrades.predict_paid_upgrade(_log(spark, data_dir))
 
 
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of listeners with similar habits."""
+    return segments.listener_segments(_log(spark, data_dir))
+
+
+def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalogue songs for each listener that they have not played yet."""
+    return recommendations.recommend_songs(_t(spark, data_dir, "loaded_plays"), _t(spark, data_dir, "song_catalog"))
+
+
 # ------------------------------------------------------------------- streaming
 
 
@@ -543,3 +553,10 @@ def stream_latest_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = _t(spark, data_dir, "play_log").schema
     log = _table_stream(spark, data_dir, "play_log", schema)
     return streams.latest_user_state(wh, log, f"{wh.root}/_stream_ckpt")
+
+
+def stream_late_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which log files carry lines of earlier days, and how late these are."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    return streams.late_plays_report(wh, _line_stream(spark, data_dir), f"{wh.root}/_stream_ckpt")

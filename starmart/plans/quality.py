@@ -17,11 +17,12 @@ from ..functions.convert import convert
 from ..operators.keys import duplicate_keys, timestamp_text
 from ..operators.latest import count_at_max
 from ..operators.matching import near_matches, plays_with_matches
-from ..sources.json_lines import blank_line, json_objects
+from ..sources.json_lines import json_objects
 from . import star
 
 PLAY_PAGE = "NextSong"
-_FILE_RE = r"(?:^|/)(\d{4}-\d{2}-\d{2})-events-\d{3}\.json$"
+_FILE_RE = r"(?:^|/)(\d{4}-\d{2}-\d{2})-events-\d{3}\.json\z"
+DAY_MS = 86_400_000
 
 
 def _plays(log: DataFrame) -> DataFrame:
@@ -138,24 +139,24 @@ def dedupe_play_log(log: DataFrame) -> DataFrame:
 
 def late_log_lines(lines: DataFrame) -> DataFrame:
     """Lines whose event date is before the date in their file name."""
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
-    file_date = F.to_date(F.regexp_extract(name, _FILE_RE, 1), "yyyy-MM-dd")
-    v = F.try_parse_json(F.col("line"))
-    is_object = F.regexp_replace(F.col("line"), r"^\s+", "").startswith("{")
-    rows = (
-        lines.where(name.rlike(_FILE_RE) & ~blank_line(F.col("line")))
-        .select("path", "line_no", file_date.alias("file_date"), v.alias("_v"), is_object.alias("_obj"), "line")
-        .where(F.col("_v").isNotNull() & F.col("_obj"))
-    )
-    ms, problem = convert(F.variant_get(F.col("_v"), "$['ts']", "string"), T.StringType(), T.LongType())
-    dated = rows.select(
-        "path", F.col("line_no").cast("int"), "file_date",
-        F.when(problem.isNull(), ms).alias("_ms"),
-    ).where(F.col("_ms").isNotNull())
-    dated = dated.withColumn("event_date", cal.utc_date(cal.from_epoch_millis("_ms")))
-    return dated.where(F.col("event_date") < F.col("file_date")).select(
-        "path", "line_no", "file_date", "event_date",
-        F.datediff("file_date", "event_date").cast("int").alias("days_late"),
+    return late_lines(lines).select("path", F.col("line_no").cast("int"), "file_date", "event_date", "days_late")
+
+
+def late_lines(lines: DataFrame) -> DataFrame:
+    """The late lines with their ``page`` and ``delay_ms``, the time from the event to 00:00 UTC of the file's date.
+
+    Files without a real date in their name are ignored, and so are lines that are not one
+    JSON object with a whole number as ``ts``.
+    """
+    dated = lines.withColumn("file_date", F.regexp_extract("path", _FILE_RE, 1).try_cast("date"))
+    objects = json_objects(dated.where("file_date IS NOT NULL"))
+    ms, problem = convert(F.variant_get("object", "$['ts']", "string"), T.StringType(), T.LongType())
+    midnight = F.unix_date("file_date").cast("bigint") * DAY_MS
+    late = objects.withColumn("delay_ms", midnight - F.when(problem.isNull(), ms)).where("delay_ms > 0")
+    days = F.ceil(F.col("delay_ms") / DAY_MS).cast("int")
+    return late.select(
+        "path", "line_no", "file_date", F.date_sub("file_date", days).alias("event_date"), days.alias("days_late"),
+        F.variant_get("object", "$['page']", "string").alias("page"), "delay_ms",
     )
 
 

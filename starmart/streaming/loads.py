@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ..functions.calendar import from_epoch_millis, to_epoch_millis
 from ..operators.keys import assign_surrogate_key
 from ..plans import star
+from ..plans.quality import late_lines
 from ..schemas import QUARANTINE_SCHEMA, SOURCE_LINE_FIELDS, STAGING_EVENTS, TableSpec
 from ..sources.files import lines_under_prefix
 from ..sources.json_lines import split_json_lines, write_json_lines
@@ -67,6 +68,17 @@ USER_STATES = TableSpec(
     key=("user_id",),
     required=(),
 )
+LATE_COUNTS = TableSpec(
+    "late_counts",
+    T.StructType(
+        [T.StructField("path", T.StringType())]
+        + [T.StructField(c, T.DateType()) for c in ("file_date", "event_date")]
+        + [T.StructField("days_late", T.IntegerType())]
+        + [T.StructField(c, T.LongType()) for c in ("late_lines", "late_plays", "max_delay_ms")]
+    ),
+    key=("path", "event_date"),
+    required=(),
+)
 
 
 def file_stream(
@@ -213,3 +225,26 @@ def latest_user_state(wh: Warehouse, staged_log: DataFrame, checkpoint: str) ->
 def _latest_states(states: DataFrame) -> DataFrame:
     latest = F.max(F.struct(*USER_STATES.columns[1:])).alias("_s")
     return states.groupBy("user_id").agg(latest).select("user_id", "_s.*")
+
+
+def late_plays_report(wh: Warehouse, lines: DataFrame, checkpoint: str) -> DataFrame:
+    """Late log lines per file and event date, kept current as files arrive.
+
+    A batch adds the counts of its own late lines to ``late_counts``; readers add these up,
+    so a file may arrive in parts and no line is too late to count.
+    """
+    wh.specs.setdefault(LATE_COUNTS.name, LATE_COUNTS)
+    key = LATE_COUNTS.columns[:4]
+
+    def write(batch: DataFrame, step: str) -> None:
+        counts = late_lines(batch).groupBy(*key).agg(
+            F.count("*").alias("late_lines"),
+            F.count_if(F.col("page") == star.PLAY_PAGE).alias("late_plays"),
+            F.max("delay_ms").alias("max_delay_ms"),
+        )
+        wh.append(LATE_COUNTS.name, counts, step=step)
+
+    _drain(lines, once_per_batch(wh, "late", write), checkpoint)
+    return wh.table(LATE_COUNTS.name).groupBy(*key).agg(
+        *(F.sum(c).alias(c) for c in ("late_lines", "late_plays")), F.max("max_delay_ms").alias("max_delay_ms")
+    )

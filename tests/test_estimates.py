@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from starmart.plans.recommendations import recommend_songs
+from starmart.plans.segments import listener_segments
 from starmart.plans.sketches import approx_daily_listeners, approx_play_length_quantiles
 from starmart.plans.upgrades import predict_paid_upgrade
 
@@ -39,3 +41,35 @@ def test_active_users_that_were_held_out_score_higher(spark):
     held_out = [r for r in predict_paid_upgrade(log).collect() if int(r.user_id) % 2]
     good, other = ([r.score for r in held_out if r.label == label] for label in (1, 0))
     assert good and other and min(good) > max(other)
+
+
+def test_segments_separate_listeners_with_different_habits(spark):
+    """Five kinds of users, by plays for each of 1 to 16 days and subscription; 40 of each."""
+    kinds = spark.createDataFrame([(0, 1, 1, "free"), (1, 1, 1, "paid"), (2, 16, 1, "free"), (3, 16, 20, "free"), (4, 16, 20, "paid")],
+                                  "kind int, days int, songs int, level string")
+    plays = kinds.crossJoin(spark.range(40)).selectExpr("*", "explode(sequence(1, days)) AS day").selectExpr("*", "explode(sequence(1, songs)) AS song")
+    log = plays.select(
+        F.concat_ws("-", "kind", "id").alias("userId"), (NOV_1 + F.col("day") * F.lit(DAY) + F.col("song")).alias("ts"),
+        F.lit("NextSong").alias("page"), "level", F.col("song").cast("string").alias("artist"),
+    )
+    found = listener_segments(log.union(log)).collect()
+    assert len(found) == 200
+    assert len({(r.user_id[0], r.segment) for r in found}) == len({r.segment for r in found}) == 5
+    assert {(r.plays, r.active_days, r.artists, r.paid_share) for r in found if r.user_id[0] == "4"} == {(320, 16, 20, 1.0)}
+    assert listener_segments(log.limit(0)).isEmpty()
+    assert listener_segments(log.where("userId = '0-1'")).count() == 1
+
+
+def test_recommended_songs_are_new_to_the_user_and_near_their_taste(spark):
+    """Even users play even songs and odd users odd ones, each all but five of thirty."""
+    plays = spark.range(40).selectExpr("id AS user", "explode(sequence(0, 29)) AS n").where("(n + user) % 6 != 0").selectExpr(
+        "CAST(user AS string) AS user_id", "'s' AS session_id", "timestamp_ntz'2026-11-01' + make_dt_interval(0, 0, n) AS start_time",
+        "CAST(2 * n + user % 2 AS string) AS song_id",
+    )
+    catalogue = spark.range(70).selectExpr("CAST(id AS string) AS song_id", "'t' AS title", "'a' AS artist_name")
+    heard = {tuple(r) for r in plays.select("user_id", "song_id").collect()}
+    found = recommend_songs(plays.union(plays), catalogue.union(catalogue)).collect()
+    assert len(found) == len({(r.user_id, r.song_id) for r in found}) == len({(r.user_id, r.place) for r in found}) == 400
+    assert not heard & {(r.user_id, r.song_id) for r in found}
+    assert all((int(r.song_id) - int(r.user_id)) % 2 == 0 and r.score > 0 for r in found if r.place <= 5)
+    assert recommend_songs(plays.limit(0), catalogue).isEmpty()

@@ -58,6 +58,23 @@ def test_an_older_play_that_arrives_late_changes_no_user(spark):
     assert sorted(map(tuple, users.collect())) == [("1", "Ann", "A", "F", "paid"), ("2", None, "B", None, "paid")]
 
 
+def test_late_lines_are_counted_once_over_restarts(spark):
+    folder, root = fresh_work_dir(spark, "lines"), fresh_work_dir(spark, "warehouse")
+    name = "log_data/1970-01-03-events-000.json"
+    deliveries = [
+        [(name, 1, '{"ts": 172799999, "page": "NextSong"}'), (name, 2, '{"ts": "86400000", "page": "Home"}')],
+        [(name, 3, '{"ts": 172800000}'), (name, 4, '{"ts": 1}'), (name, 5, '{"ts": 1.5}'), (name, 6, '{"ts": 1} {}'), (name, 7, "")],
+        [(name, 8, '{"ts": 86400001, "page": "NextSong"}'), ("1970-13-03-events-000.json", 1, '{"ts": 1}'), (f"{name}.gz", 1, '{"ts": 1}')],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, loads.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        for _ in range(2):  # the second start finds nothing new
+            stream = loads.file_stream(spark, folder, loads.LINE_SCHEMA)
+            report = loads.late_plays_report(Warehouse(spark, root), stream, f"{root}/_stream")
+    found = sorted((str(r.event_date), *r[3:]) for r in report.collect())
+    assert found == [("1970-01-01", 2, 1, 0, 172_799_999), ("1970-01-02", 1, 3, 2, 86_400_000)]
+
+
 def test_run_from_raw_files_takes_the_files_under_the_prefixes(spark, tmp_path):
     contents = {
         "log_data/2018/11/a.json": "\n".join(EVENTS[:4]) + "\n",
