@@ -68,19 +68,22 @@ def build_conversations(messages: DataFrame, scope: str) -> DataFrame:
     """
     checkpoint_root(messages.sparkSession)
     linked = link_quotes(messages, scope).checkpoint()
-    # Each round doubles the number of answers followed, until all have reached a first message.
-    answers = F.col("parent_id").isNotNull().cast("int")
-    up = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), answers.alias("depth")).checkpoint()
-    while True:
-        above = up.where("depth > 0").toDF("top", "next", "more")
-        longer = up.join(above, "top", "left").select(
-            "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
+    # Each round doubles the number of answers followed. Messages leave it once they know their
+    # conversation's first message, so only long conversations take many rounds.
+    first = F.col("parent_id").isNull()
+    up = linked.select(
+        "message_id", F.coalesce("parent_id", "message_id").alias("top"), (~first).cast("int").alias("depth"), first.alias("settled")
+    ).checkpoint()
+    rest = up.where("NOT settled")
+    done = up.where("settled")
+    while not rest.isEmpty():
+        above = done.union(rest).toDF("top", "next", "more", "settled")
+        further = rest.drop("settled").join(above, "top").select(
+            "message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "settled"
         ).checkpoint()
-        up = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            break
-    return linked.join(up, "message_id").select(
+        rest = further.where("NOT settled")
+        done = done.union(further.where("settled"))
+    return linked.join(done, "message_id").select(
         F.col("top").alias("conversation_id"), "depth", "sent", "message_id", "parent_id", "own_text",
         F.col("scope").alias(scope),
     )

@@ -200,3 +200,13 @@ def test_quotes_order_replies(spark):
         "d": ("a", 1, "a", "Not me."), "e": ("a", 2, "b", "Still here"), "f": ("f", 0, None, "Hm."), "g": ("g", 0, None, ""),
     }
     assert build_conversations(messages.limit(0), "box").isEmpty()
+
+
+def test_long_conversations_keep_their_order(spark):
+    """Made-up mails: one row of 21 answers, and 30 answers to the first mail."""
+    chain = [(f"c{i:02}", i, "m", (f"> text {i - 1}\n" if i else "") + f"text {i}") for i in range(22)]
+    star = [(f"s{i:02}", 50 + i, "m", f"> text 0\nanswer {i}") for i in range(30)]
+    messages = spark.createDataFrame(chain + star, "message_id string, sent long, box string, text string")
+    found = build_conversations(messages, "box").collect()
+    assert len(found) == 52 and {r.conversation_id for r in found} == {"c00"}
+    assert all(r.depth == (r.sent if r.sent < 50 else 1) for r in found)
