@@ -27,7 +27,8 @@ SIGNAL_PAGES = [
 ]
 
 
-# Activity-volume features; page shares and rare pages add noise for this task.
+# Of all features, these do best in cross-validation among the training users (even ids):
+# page shares and rare pages only add noise.
 MODEL_FEATURES = [
     "f_sessions", "f_active_days", "f_requests", "f_listen_hours", "f_age_days", "f_tenure_days",
     "f_log_n_thumbs_up", "f_log_n_roll_advert", "f_log_n_settings", "f_log_n_add_to_playlist",
