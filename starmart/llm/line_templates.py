@@ -4,10 +4,11 @@ As in log parsing (He et al., 2017: Drain), lines go down a tree of fixed depth:
 their number of words, then by their first LEADING words. Fields with digits are wildcards
 from the start. In a leaf, a word that few documents have at its place is a variable field
 and becomes a wildcard too. What is left is the line's template. Templates that recur in
-many documents, and in which fixed words prevail, are dropped from all of them.
+many documents, and in which fixed words prevail, are dropped from all of them. Lines that
+recur word for word need no template: they are dropped whatever their length or digits.
 
 Everything is built from DataFrame functions. Only lines in leaves that many documents
-reach are taken apart into words, and lines travel as hashes.
+reach are taken apart into fields, and lines travel as hashes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 LEADING = 3
-SMALL = 1_000_000  # leaves whose hashes may be sent to all tasks; more are joined by a shuffle
+SMALL = 1_000_000  # leaves or lines whose hashes may be sent to all tasks; more are joined by a shuffle
 WILDCARD = "<*>"
 
 
@@ -27,20 +28,39 @@ def _lines(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
+    return F.split(F.btrim(line, F.lit(" \t\r")), r"\s+")
+
+
+def _fields(line: Column) -> Column:
     """The words of a line, those with digits as wildcards."""
     masked = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", WILDCARD)
-    line = F.when(line.rlike(r"\d"), masked).otherwise(line)
-    return F.split(F.btrim(line, F.lit(" \t\r")), r"\s+")
+    return _words(F.when(line.rlike(r"\d"), masked).otherwise(line))
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """The lines of all texts: the text's hash, the line's place, and the line."""
+    return docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("doc"), F.posexplode(_lines(F.col("text"))).alias("at", "raw"))
 
 
 def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
     """The lines of all texts: the text's hash, the line's place, its words, and its leaf."""
-    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("doc"), F.posexplode(_lines(F.col("text"))).alias("at", "raw"))
-    lines = texts.select("doc", "at", _words(F.col("raw")).alias("words")).where(F.size("words") >= min_words)
+    lines = _placed(docs).select("doc", "at", _fields(F.col("raw")).alias("words")).where(F.size("words") >= min_words)
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)))
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5, min_fixed: float = 0.6) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_docs: int) -> DataFrame:
+    """Lines that at least ``min_docs`` different texts have word for word: ``doc`` and ``at``.
+
+    White space between words does not count, and blank lines are no lines.
+    """
+    lines = _placed(docs).where(F.col("raw").rlike(r"\S")).select("doc", "at", F.xxhash64(_words(F.col("raw"))).alias("line"))
+    common = lines.select("line", "doc").distinct().groupBy("line").count()
+    common = common.where(F.col("count") >= min_docs).select("line").checkpoint()
+    common = F.broadcast(common) if common.count() <= SMALL else common
+    return lines.join(common, "line").select("doc", "at")
+
+
+def recurring_templates(docs: DataFrame, min_docs: int, min_words: int, min_fixed: float) -> DataFrame:
     """Lines whose template recurs: ``doc``, the hash of the text, and ``at``, the line's place.
 
     A template recurs if at least ``min_docs`` documents with different texts have it. It
@@ -70,11 +90,20 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5, min
     seen = inside.select("leaf", "line", "doc", "at").join(templates, ["leaf", "line"]).checkpoint()
     common = seen.select("leaf", "template", "doc").distinct().groupBy("leaf", "template").count()
     common = common.where(F.col("count") >= min_docs).checkpoint()
-    return seen.join(common, ["leaf", "template"]).select("doc", "at").distinct()
+    return seen.join(common, ["leaf", "template"]).select("doc", "at")
+
+
+def recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5, min_fixed: float = 0.6) -> DataFrame:
+    """Lines that recur word for word or by their template: ``doc`` and ``at``, each pair once.
+
+    ``min_words`` and ``min_fixed`` only limit which different lines a template may unite.
+    """
+    templates = recurring_templates(docs, min_docs, min_words, min_fixed)
+    return repeated_lines(docs, min_docs).union(templates).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5, min_fixed: float = 0.6) -> DataFrame:
-    """``docs`` without the lines whose template recurs across documents.
+    """``docs`` without the lines that recur across documents, word for word or by their template.
 
     Adds ``n_dropped``, the number of lines taken from the text. Other lines keep their order
     and wording. Copies of a text count as one document, so copying alone makes no line recur.

@@ -164,12 +164,21 @@ def test_lines_that_recur_with_other_fields_are_dropped(spark):
     copies = [(100 + i, "one text that is copied many times over and over") for i in range(30)]
     docs = documents(spark, [*rows, *copies, (200, None), (201, "")]).withColumn("n_dropped", F.lit("x"))
     found = {r.doc_id: r for r in drop_recurring_lines(docs).collect()}
-    assert all(found[i].text == text.split("\n", 1)[1] and found[i].n_dropped == 1 for i, text in rows)
+    assert all(found[i].text == text.split("\n")[1] and found[i].n_dropped == 2 for i, text in rows)
     assert all(found[i].text == text and found[i].n_dropped == 0 for i, text in copies)
     assert found[200].text is None and found[201].text == ""
     assert drop_recurring_lines(docs.limit(0)).isEmpty()
 
 
+def test_lines_that_recur_word_for_word_are_dropped_whatever_their_length_or_digits(spark):
+    common = ["All rights reserved.", "Licensed under CC BY-NC 4.0.", "12", "Top"]
+    rows = [(i, "\n".join([f"Note {i}", common[0], "", f"own{i} {WORDS[i]}", *common[1:], *["Rare line"] * (i < 9)])) for i in range(10)]
+    found = {r.doc_id: r for r in drop_recurring_lines(documents(spark, rows)).collect()}
+    for i, _ in rows:
+        assert found[i].text == f"Note {i}\n\nown{i} {WORDS[i]}" + "\nRare line" * (i < 9)
+        assert found[i].n_dropped == 4
+
+
 def test_urls_follow_the_longest_rule_else_their_template(spark):
     urls = [f"https://a.bad.org/spam/{i}" for i in range(40)] + [f"https://a.bad.org/news/{i}" for i in range(40)]
     odd = [None, "", "no scheme/net/", "HTTP://X.NET", "http://x.NET/a", "ftp://ok.example.net/en/?q", "http://planet/a", "x://h?/net/"]
