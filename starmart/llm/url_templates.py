@@ -1,11 +1,13 @@
 """URL filtering by path templates, learned from the URLs that rules have labelled.
 
 A template is a host with a path in which variable segments are wildcards. The tree of
-templates grows level by level. At each level, a segment keeps a branch of its own only if
-it is frequent below its parent and its share of blocked URLs differs clearly from the
-parent's; all other segments merge into one wildcard branch. Shares are smoothed towards one
-half, where branches without labels stay. A URL that no
-rule decides is blocked if nearly all of its template's smoothed labels are.
+templates grows level by level. At each level, a segment keeps a branch of its own if it is
+frequent below its parent and its share of blocked URLs differs clearly from the parent's.
+Other segments merge into one wildcard branch, but those with labels only join segments
+without if they are a pattern: most segments there have labels, and nearly all of these say the
+same. A few labelled sections thus say nothing about the sections beside them, however many
+URLs they have. Shares are smoothed towards one half, where branches without labels stay. A URL
+that no rule decides is blocked if nearly all of its template's smoothed labels are.
 
 Everything is built from DataFrame functions over distinct host and path pairs.
 """
@@ -22,6 +24,7 @@ from ..session import checkpoint_root
 DEPTH = 6
 WILDCARD = "*"
 PRIOR = 4.0  # labels, half of them blocked, that every template starts with
+ALIKE = 0.8  # the smoothed part of labelled segments that has to agree in a pattern
 
 
 def host_of(url: Column) -> Column:
@@ -56,7 +59,8 @@ def path_templates(urls: DataFrame, min_share: float = 0.05, min_count: int = 5,
     ``urls`` has a row for each ``host`` and ``path``, with the numbers of URLs, ``n``, of
     labelled ones, ``labelled``, and of ``blocked`` ones. Adds ``template`` and ``purity``. A
     segment is frequent from ``min_count`` URLs and a share of ``min_share`` below its parent
-    on; its share of blocked URLs is distinct from ``distinct_at`` standard errors on.
+    on; its share of blocked URLs is distinct from ``distinct_at`` standard errors on. A segment
+    named like the wildcard is written ``%2A``.
     Segments beyond DEPTH are one wildcard.
     """
     checkpoint_root(urls.sparkSession)
@@ -70,17 +74,26 @@ def path_templates(urls: DataFrame, min_share: float = 0.05, min_count: int = 5,
     for level in range(depth):
         below = nodes.where(F.size("_segments") > level).withColumn("segment", F.get("_segments", F.lit(level)))
         branches = below.groupBy("template", "segment").agg(*sums).checkpoint()
-        parents = branches.groupBy("template").agg(*sums)
-        parents = parents.select("template", F.col("n").alias("n_parent"), purity.alias("parent"))
-        error = F.sqrt(F.greatest(F.col("parent") * (1 - F.col("parent")), F.lit(0.01)) / (F.col("labelled") + PRIOR))
-        own = (
-            (F.col("n") >= min_count)
-            & (F.col("n") >= min_share * F.col("n_parent"))
-            & (F.abs(purity - F.col("parent")) >= distinct_at * error)
+        # Each labelled segment has one vote, however many URLs it has.
+        share = F.try_divide("blocked", "labelled")
+        parents = branches.groupBy("template").agg(
+            *sums, F.count("*").alias("segments"), F.count(share).alias("voters"), F.coalesce(F.sum(share), F.lit(0.0)).alias("votes")
+        )
+        vote = (F.col("votes") + PRIOR / 2) / (F.col("voters") + PRIOR)
+        pattern = (2 * F.col("voters") > F.col("segments")) & (F.greatest(vote, 1 - vote) >= ALIKE)
+        parents = parents.select(
+            "template", F.col("n").alias("n_parent"), purity.alias("parent"), F.try_divide("votes", "voters").alias("usual"),
+            (pattern | (F.col("voters") == F.col("segments"))).alias("mergeable"),
         )
+        error = F.sqrt(F.greatest(F.col("parent") * (1 - F.col("parent")), F.lit(0.01)) / (F.col("labelled") + PRIOR))
+        frequent = (F.col("n") >= min_count) & (F.col("n") >= min_share * F.col("n_parent"))
+        distinct = F.abs(purity - F.col("parent")) >= distinct_at * error
+        similar = F.col("mergeable") & (F.abs(share - F.col("usual")) <= 1 - ALIKE)
+        own = F.when(F.col("labelled") > 0, (frequent & distinct) | ~similar).otherwise(frequent & F.col("usual").isNotNull())
         kept = branches.join(parents, "template").where(own).select("template", F.col("segment").alias("own")).checkpoint()
         here = (nodes.template == kept.template) & (F.get(nodes._segments, F.lit(level)) == kept.own)
-        step = F.when(F.size("_segments") > level, F.concat(F.lit("/"), F.coalesce("own", F.lit(WILDCARD))))
+        name = F.when(F.col("own") == WILDCARD, "%2A").otherwise(F.col("own"))
+        step = F.when(F.size("_segments") > level, F.concat(F.lit("/"), F.coalesce(name, F.lit(WILDCARD))))
         nodes = nodes.join(kept, here, "left").select(
             *urls.columns, "_segments", F.concat(nodes.template, F.coalesce(step, F.lit(""))).alias("template")
         ).checkpoint()

@@ -195,6 +195,16 @@ def test_urls_follow_the_longest_rule_else_their_template(spark):
     assert judge_urls(pages.limit(0), ["net/"], ["org/"]).isEmpty()
 
 
+def test_blocked_sections_say_nothing_about_those_beside_them(spark):
+    sections = {f"h{n}.org": {"de": n, "en": 3, "fr": 2, "es": 1} for n in range(4, 12)}
+    sections["large.org"] = {"de": 30, "en": 200, "fr": 4, "es": 8, "*": 2}
+    urls = [f"https://{host}/{part}/{i}" for host, parts in sections.items() for part, n in parts.items() for i in range(n)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = judge_urls(pages, ["org/de/"], []).collect()
+    assert len(found) == len(urls)
+    assert all((r.verdict == "block") == ("/de/" in r.url) for r in found)
+
+
 def test_quotes_order_replies(spark):
     # A made-up exchange; the fourth message answers the first, and one quotes a lost message.
     rows = [
