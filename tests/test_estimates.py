@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starmart.plans import recommendations
 from starmart.plans.recommendations import recommend_songs
 from starmart.plans.segments import listener_segments
 from starmart.plans.sketches import approx_daily_listeners, approx_play_length_quantiles
@@ -73,3 +74,16 @@ def test_recommended_songs_are_new_to_the_user_and_near_their_taste(spark):
     assert not heard & {(r.user_id, r.song_id) for r in found}
     assert all((int(r.song_id) - int(r.user_id)) % 2 == 0 and r.score > 0 for r in found if r.place <= 5)
     assert recommend_songs(plays.limit(0), catalogue).isEmpty()
+
+
+def test_all_neighbours_of_a_popular_song_count(spark, monkeypatch):
+    """Sixty users play the hit next to one song each; another knows the hit and fifty of these songs."""
+    monkeypatch.setattr(recommendations, "PART", 7)
+    rows = [(f"u{i}", "s", at, song) for i in range(60) for at, song in enumerate(["hit", f"n{i:02}"])]
+    rows += [("fan", f"s{i}", 0, song) for i, song in enumerate(["hit", *(f"n{i:02}" for i in range(50))])]
+    plays = spark.createDataFrame(rows, "user_id string, session_id string, n int, song_id string").selectExpr(
+        "user_id", "session_id", "timestamp_ntz'2026-11-01' + make_dt_interval(0, 0, n) AS start_time", "song_id"
+    )
+    catalogue = plays.selectExpr("song_id", "'t' AS title", "'a' AS artist_name").distinct()
+    found = {r.song_id: r.score for r in recommend_songs(plays, catalogue).where("user_id = 'fan'").collect()}
+    assert found == {f"n{i}": 1 / 60 for i in range(50, 60)}
