@@ -16,7 +16,9 @@ from .hash_ring import ring_shards
 from .line_templates import drop_recurring_lines
 from .phrase_index import benchmark_overlap
 from .sequence_files import read_documents, write_sequences
+from .sequence_packing import pack_documents
 from .simhash_anchors import near_duplicates
+from .source_divergence import source_divergence
 from .source_mix import place_documents, plan_mix, word_count
 from .url_templates import judge_urls
 from .vector_links import linked_vectors
@@ -80,16 +82,26 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _tokenizer_json(path: str | None) -> str:
+    """A JSON file of the tokenizers library: ``path``, or ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        return source.read()
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Where the token files have every document, read back from the files.
+    """Where the token files have every document, read back from the files."""
+    docs = _table(spark, data_dir, "documents")
+    return read_documents(spark, write_sequences(docs, fresh_work_dir(spark, "tokens"), _tokenizer_json(tokenizer)))
 
-    ``tokenizer`` is a JSON file of the tokenizers library; without one, ``byte_bpe_50k.json``
-    in the folder that the environment variable TOKENIZER_DIR names.
-    """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as source:
-        files = write_sequences(_table(spark, data_dir, "documents"), fresh_work_dir(spark, "tokens"), source.read())
-    return read_documents(spark, files)
+
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1,024 tokens."""
+    pieces = pack_documents(_table(spark, data_dir, "documents"), _tokenizer_json(tokenizer), length=1024)
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select(
+        "doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.col("offset").cast("long").alias("offset"),
+    )
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +131,8 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return drop_recurring_lines(_table(spark, data_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and by which terms."""
+    return source_divergence(_table(spark, data_dir, "documents"))
