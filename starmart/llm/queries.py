@@ -15,6 +15,7 @@ from .byte_cnn import fit, score_documents
 from .hash_ring import ring_shards
 from .line_templates import drop_recurring_lines
 from .phrase_index import benchmark_overlap
+from .phrase_mining import mine_phrases
 from .sequence_files import read_documents, write_sequences
 from .sequence_packing import pack_documents
 from .simhash_anchors import near_duplicates
@@ -136,3 +137,8 @@ def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> Dat
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language lie apart, and by which terms."""
     return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
