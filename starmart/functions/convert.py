@@ -11,7 +11,9 @@ conversion:
 
 Rules: ``''`` is NULL in a non-string column, quoted numbers convert, an
 integral column accepts ``1.0`` but rejects ``1.5`` and values outside its
-range, and text that is not a number is rejected.
+range, and text that is not a number is rejected. For a double column, a number is
+what JSON writes as one, exponents included: ``12f``, ``0x1p3``, ``NaN`` and ``Infinity``
+are none.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DEC = "decimal(38,18)"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _RANGES = {
     "int": (-(2**31), 2**31 - 1),
     "bigint": (-(2**63), 2**63 - 1),
@@ -67,7 +70,8 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> tuple[Colu
             num = value.try_cast("double")
             problem = (
                 F.when(value.isNull() | blank, ok)
-                .when(num.isNull(), F.lit("not a number"))
+                .when(~value.rlike(_JSON_NUMBER), F.lit("not a number"))
+                .when(F.abs(num) == float("inf"), F.lit("out of double range"))
                 .otherwise(ok)
             )
             return F.when(blank, F.lit(None)).otherwise(num).cast("double"), problem

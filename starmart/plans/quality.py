@@ -23,6 +23,7 @@ from . import star
 PLAY_PAGE = "NextSong"
 _FILE_RE = r"(?:^|/)(\d{4}-\d{2}-\d{2})-events-\d{3}\.json\z"
 DAY_MS = 86_400_000
+FIRST_MS = -62_135_596_800_000  # the start of year 1, before which there are no dates
 
 
 def _plays(log: DataFrame) -> DataFrame:
@@ -138,21 +139,25 @@ def dedupe_play_log(log: DataFrame) -> DataFrame:
 
 
 def late_log_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose event date is before the date in their file name."""
-    return late_lines(lines).select("path", F.col("line_no").cast("int"), "file_date", "event_date", "days_late")
+    """Lines whose event date is before the date in their file name; a ``ts`` may have a fraction."""
+    return late_lines(lines, fractions=True).select("path", F.col("line_no").cast("int"), "file_date", "event_date", "days_late")
 
 
-def late_lines(lines: DataFrame) -> DataFrame:
+def late_lines(lines: DataFrame, fractions: bool = False) -> DataFrame:
     """The late lines with their ``page`` and ``delay_ms``, the time from the event to 00:00 UTC of the file's date.
 
     Files without a real date in their name are ignored, and so are lines that are not one
-    JSON object with a whole number as ``ts``.
+    JSON object with a whole number as ``ts``. With ``fractions``, other numbers are rounded down.
     """
     dated = lines.withColumn("file_date", F.regexp_extract("path", _FILE_RE, 1).try_cast("date"))
     objects = json_objects(dated.where("file_date IS NOT NULL"))
-    ms, problem = convert(F.variant_get("object", "$['ts']", "string"), T.StringType(), T.LongType())
+    ts = F.variant_get("object", "$['ts']", "string")
+    if fractions:
+        ts = F.floor(ts.try_cast("decimal(38,18)")).cast("string")
+    ms, problem = convert(ts, T.StringType(), T.LongType())
     midnight = F.unix_date("file_date").cast("bigint") * DAY_MS
-    late = objects.withColumn("delay_ms", midnight - F.when(problem.isNull(), ms)).where("delay_ms > 0")
+    known = problem.isNull() & (ms >= FIRST_MS)
+    late = objects.withColumn("delay_ms", midnight - F.when(known, ms)).where("delay_ms > 0")
     days = F.ceil(F.col("delay_ms") / DAY_MS).cast("int")
     return late.select(
         "path", "line_no", "file_date", F.date_sub("file_date", days).alias("event_date"), days.alias("days_late"),
