@@ -8,7 +8,7 @@ requests, so such a window would grow with the data on a single core.
 Here the rows are range-partitioned on ``(key, order)`` instead. Spark samples
 the sort keys, so a hot key is cut into several contiguous partitions of
 ordinary size. The window then runs once per ``(range partition, key)``, which is
-bounded by one partition, and its result is written to the session's shared folder. What crosses a partition boundary, the running count
+bounded by one partition, and its result is checkpointed. What crosses a partition boundary, the running count
 and the last row of the same key in earlier partitions, comes from a carry table
 with at most one row per range partition. That bound makes a broadcast of the
 carry table safe at any data size.
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import fresh_work_dir, shuffle_partitions
+from ..session import checkpoint_root, shuffle_partitions
 
 _PID = "_seq_part"
 
@@ -42,6 +42,7 @@ def ordered_scan(
     number_as: str | None = None,
     num_partitions: int | None = None,
     running_sums: dict[str, str] | None = None,
+    running_maxima: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add per-key sequence columns to ``df``.
 
@@ -50,7 +51,8 @@ def ordered_scan(
       previous row of the same key (NULL on a key's first row);
     * ``has_prev``: whether a previous row exists (when lag columns are asked);
     * for each ``out: col`` in ``running_sums``: the sum of ``col`` over the
-      key's rows up to and including this one.
+      key's rows up to and including this one;
+    * for each ``out: col`` in ``running_maxima``: likewise its maximum.
 
     Rows equal on the key and all order columns get consecutive numbers in an
     unspecified order, so add tie-breaking columns to ``order`` whenever the
@@ -64,45 +66,45 @@ def ordered_scan(
     local = ranged.withColumn("_local_no", F.row_number().over(w).cast("bigint"))
     for c in lag_cols:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    sums = dict(running_sums or {})
+    sums = {out: (c, F.sum) for out, c in (running_sums or {}).items()}
+    sums |= {out: (c, F.max) for out, c in (running_maxima or {}).items()}
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for out_name, col in sums.items():
-        local = local.withColumn(f"_rs_{out_name}", F.sum(col).over(upto))
+    for out_name, (col, total) in sums.items():
+        local = local.withColumn(f"_rs_{out_name}", total(col).over(upto))
     local = local.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
 
     # The rows and the carry table both need the window's result and must see the same range
-    # bounds, which Spark samples anew for each plan. Written once, both are certain, also
-    # when an executor is lost.
-    folder = fresh_work_dir(df.sparkSession, "ordered-scan")
-    local.write.parquet(folder)
-    local, written = (df.sparkSession.read.schema(local.schema).parquet(folder) for _ in range(2))
+    # bounds, which Spark samples anew for each plan. A checkpoint makes both certain, also
+    # when an executor is lost, and Spark can remove it once nothing refers to it.
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint()
 
     # One row per (range partition, key): its row count and its last row.
-    groups = written.where("_is_last").select(
-        _PID,
+    groups = local.where("_is_last").select(
+        F.col(_PID).alias("_c_part"),
         *[F.col(k).alias(f"_ck_{i}") for i, k in enumerate(keys)],
         F.col("_local_no").alias("_cnt"),
         *[F.col(c).alias(f"_last_{c}") for c in lag_cols],
         *[F.col(f"_rs_{o}").alias(f"_tot_{o}") for o in sums],
     )
     ck = [f"_ck_{i}" for i in range(len(keys))]
-    wk = Window.partitionBy(*ck).orderBy(_PID)
+    wk = Window.partitionBy(*ck).orderBy("_c_part")
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
     # A key continues from an earlier partition only as the first key of a
     # partition, so at most one carry row exists per partition.
     carry = groups.select(
-        _PID,
+        "_c_part",
         *ck,
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"),
-        F.lag(_PID).over(wk).isNotNull().alias("_spans"),
+        F.lag("_c_part").over(wk).isNotNull().alias("_spans"),
         *[F.lag(f"_last_{c}").over(wk).alias(f"_carry_{c}") for c in lag_cols],
-        *[F.sum(f"_tot_{o}").over(earlier).alias(f"_base_{o}") for o in sums],
+        *[total(f"_tot_{o}").over(earlier).alias(f"_base_{o}") for o, (_, total) in sums.items()],
     ).where("_spans")
 
-    cond = local[_PID] == carry[_PID]
+    cond = local[_PID] == carry["_c_part"]
     for k, c in zip(keys, ck):
         cond = cond & local[k].eqNullSafe(carry[c])
-    joined = local.join(F.broadcast(carry), cond, "left").drop(carry[_PID])
+    joined = local.join(F.broadcast(carry), cond, "left").drop("_c_part")
 
     carried = F.col("_spans").isNotNull()
     out = joined
@@ -110,8 +112,9 @@ def ordered_scan(
         out = out.withColumn(
             number_as, (F.col("_local_no") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint")
         )
-    for o in sums:
-        out = out.withColumn(o, F.col(f"_rs_{o}") + F.coalesce(F.col(f"_base_{o}"), F.lit(0)))
+    for o, (_, total) in sums.items():
+        here, base = F.col(f"_rs_{o}"), F.col(f"_base_{o}")
+        out = out.withColumn(o, F.greatest(here, base) if total is F.max else here + F.coalesce(base, F.lit(0)))
     if lag_cols:
         first_here = F.col("_local_no") == 1
         for c in lag_cols:
