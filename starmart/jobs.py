@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.calendar import calendar_columns
-from .plans import exports, merges, pipeline, quality, recommendations, reports, segments, sketches, star, upgrades
+from .plans import (
+    communities, exports, merges, pipeline, quality, recommendations, reports, retention, segments, sketches, star, upgrades, versions,
+)
 from .schemas import STAGING_EVENTS
 from .session import fresh_work_dir, use_utc
 from .sources import files, mapping
@@ -502,6 +504,33 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_songs(_t(spark, data_dir, "loaded_plays"), _t(spark, data_dir, "song_catalog"))
 
 
+def artist_coplay_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of artists that share listening sessions."""
+    return communities.artist_coplay_components(_fact(spark, data_dir))
+
+
+def plays_with_song_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play with the catalogue version of its song that was valid when it was played."""
+    return versions.plays_with_song_version(_log(spark, data_dir), _t(spark, data_dir, "song_deliveries"))
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far users get from an advert to a paid plan within a week."""
+    return retention.upgrade_funnel(_log(spark, data_dir))
+
+
+def listeners_last_28_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who listened in the 28 days up to each day."""
+    return retention.active_listeners(_fact(spark, data_dir), days=28)
+
+
+def returning_listeners_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each month's listeners, and answer from the stored sketches alone."""
+    folder = fresh_work_dir(spark, "monthly-listeners")
+    retention.monthly_listeners(_log(spark, data_dir)).write.parquet(folder)
+    return retention.returning_listeners(spark.read.parquet(folder))
+
+
 # ------------------------------------------------------------------- streaming
 
 

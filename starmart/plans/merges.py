@@ -55,6 +55,14 @@ def merge_songs(base: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(fresh)
 
 
+def delivered_records(deliveries: DataFrame) -> DataFrame:
+    """All catalogue records of timed deliveries, with ``delivered_at``, ``delivery_id`` and ``line_no``."""
+    lines = deliveries.select(
+        "path", "delivered_at", "delivery_id", F.posexplode(F.split("body", "\n")).alias("line_no", "line")
+    )
+    return load_json_lines(lines, STAGING_SONGS, name_paths(STAGING_SONGS), keep=["delivered_at", "delivery_id", "line_no"])
+
+
 def song_periods(deliveries: DataFrame) -> DataFrame:
     """The versions of each song over time, from timed deliveries of catalogue files.
 
@@ -62,13 +70,7 @@ def song_periods(deliveries: DataFrame) -> DataFrame:
     line). A period is a run of counted records with the same version; it ends where the
     next begins. A bad record, or one without song, title or artist, fails the job.
     """
-    lines = deliveries.select(
-        "path", "delivered_at", "delivery_id", F.posexplode(F.split("body", "\n")).alias("line_no", "line")
-    )
-    records = load_json_lines(
-        lines, STAGING_SONGS, name_paths(STAGING_SONGS), keep=["delivered_at", "delivery_id", "line_no"]
-    )
-    records = enforce_not_null(records, ["song_id", "title", "artist_id"], "song deliveries")
+    records = enforce_not_null(delivered_records(deliveries), ["song_id", "title", "artist_id"], "song deliveries")
     counted = (
         records.groupBy("song_id", "delivered_at")
         .agg(F.max(F.struct("delivery_id", "line_no", *VERSION)).alias("_r"))
