@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .catalog import create_tables, describe_tables, publish_tables
 from .functions.calendar import calendar_columns
 from .plans import (
-    communities, exports, merges, pipeline, quality, recommendations, reports, retention, segments, sketches, star, upgrades, versions,
+    communities, exports, merges, pipeline, playlists, quality, recommendations, reports, retention, segments, sketches, star, upgrades,
+    versions,
 )
 from .schemas import STAGING_EVENTS
 from .session import fresh_work_dir, use_utc
@@ -367,12 +369,34 @@ def _event_columns(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def reset_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and recreate the seven tables, also in the session catalog, all empty."""
     wh = _warehouse(spark)
+    create_tables(spark, {name: spec.schema for name, spec in wh.specs.items()}, f"{wh.root}/_catalog")
     return pipeline.reset_star_schema(
         wh, _event_columns(spark, data_dir), _t(spark, data_dir, "song_catalog").schema
     )
 
 
+def publish_star_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the staged and loaded tables by name for all sessions; return what a new session finds.
+
+    ``folder`` is where the tables' rows are kept for good; without one, a new folder of the session.
+    """
+    use_utc(spark)
+    songs = _songs(spark, data_dir)
+    tables = {
+        "staging_events": _events(spark, data_dir).select(*_event_columns(spark, data_dir)),
+        "staging_songs": songs,
+        "songplays": _fact(spark, data_dir),
+        "users": _t(spark, data_dir, "loaded_users"),
+        "songs": star.build_songs(songs),
+        "artists": star.build_artists(songs),
+        "time": _t(spark, data_dir, "loaded_time_keys").select(*calendar_columns("start_time")),
+    }
+    publish_tables(spark, tables, folder or fresh_work_dir(spark, "published"))
+    return describe_tables(spark, list(tables))
+
+
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     wh = _warehouse(spark)
@@ -504,6 +528,16 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_songs(_t(spark, data_dir, "loaded_plays"), _t(spark, data_dir, "song_catalog"))
 
 
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of songs that at least 1% of all sessions have in common."""
+    return playlists.songs_played_together(_fact(spark, data_dir))
+
+
+def rank_songs_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much listening flows to each song from others."""
+    return playlists.rank_songs_by_flow(_log(spark, data_dir))
+
+
 def artist_coplay_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of artists that share listening sessions."""
     return communities.artist_coplay_components(_fact(spark, data_dir))
