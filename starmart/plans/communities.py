@@ -12,6 +12,8 @@ size. Two ideas keep it small:
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,33 @@ from ..operators.components import connected_components
 from ..operators.sequence import number_within
 from ..session import checkpoint_root
 
-#: Adds up masks: level i of a state has the bits that i masks or more have.
-_MERGE = """aggregate({states}, {empty}, (a, b) -> transform(sequence(0, {last}), i ->
-    aggregate(sequence(0, i), a[i] | b[i], (found, j) -> CASE WHEN j < i THEN found | (a[j] & b[i - j - 1]) ELSE found END)))"""
-PARTS = 256  # in which the sessions of one artist are added up
+PART = 10_000  # about as many sessions of an artist are added up at once
+
+
+def _added_up(states: str, common: int) -> str:
+    """The sum of an array of states: entry i of a state has the bits that i + 1 masks or more have."""
+    entries = []
+    for i in range(common):
+        split = [f"(a[{j}] & b[{i - 1 - j}])" for j in range(i)]
+        entries.append(" | ".join([f"a[{i}]", f"b[{i}]", *split]))
+    return f"aggregate({states}, array({', '.join(['0L'] * common)}), (a, b) -> array({', '.join(entries)}))"
+
+
+def _count_masks(common: int):
+    """The state of each block for some sessions of one artist."""
+
+    def counted(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block")
+        blocks, starts = np.unique(rows.column("block").to_numpy(), return_index=True)
+        bits = np.unpackbits(rows.column("mask").to_numpy().view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        counts = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+        enough = np.stack([counts >= i for i in range(1, common + 1)], axis=1)
+        states = np.packbits(enough, axis=2, bitorder="little").view(np.int64).ravel()
+        artist = np.full(len(blocks), rows.column("artist")[0].as_py())
+        cuts = np.arange(len(blocks) + 1, dtype=np.int32) * common
+        return pa.table([artist, blocks, pa.ListArray.from_arrays(pa.array(cuts), pa.array(states))], ["artist", "block", "state"])
+
+    return counted
 
 
 def linked_artists(plays: DataFrame, common: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +58,8 @@ def linked_artists(plays: DataFrame, common: int = 3) -> tuple[DataFrame, DataFr
     others imply.
     """
     heard = plays.where("session_id IS NOT NULL AND artist_id IS NOT NULL").select("session_id", "artist_id").distinct()
-    able = heard.groupBy("artist_id").agg(F.count("*").alias("n")).where(F.col("n") >= common).select("artist_id")
+    able = heard.groupBy("artist_id").agg(F.count("*").alias("n")).where(F.col("n") >= common)
+    able = able.select("artist_id", F.ceil(F.col("n") / PART).alias("parts"))
     names = number_within(able, [], [("artist_id", False)], "artist").checkpoint()
     rows = heard.join(names, "artist_id").select("session_id", "artist").checkpoint()
 
@@ -50,17 +76,15 @@ def linked_artists(plays: DataFrame, common: int = 3) -> tuple[DataFrame, DataFr
     later = met.select("artist", "block").distinct().join(aside, "artist").join(masks, ["session_id", "block"])
     met = met.unionByName(later)
 
-    empty = f"array({', '.join(['0L'] * common)})"
-    merge = _MERGE.format(states="collect_list(state)", empty=empty, last=common - 1)
-    state = F.array("mask", *[F.lit(0).cast("long")] * (common - 1))
-    part = F.pmod(F.xxhash64("session_id"), F.lit(PARTS))
-    states = met.select("artist", "block", part.alias("part"), state.alias("state"))
-    states = states.groupBy("artist", "block", "part").agg(F.expr(merge).alias("state"))
-    states = states.groupBy("artist", "block").agg(F.expr(merge).alias("state"))
+    part = F.pmod(F.xxhash64("session_id"), "parts").alias("part")
+    states = met.join(names.select("artist", "parts"), "artist").select("artist", "block", part, "mask")
+    states = states.groupBy("artist", "part").applyInArrow(_count_masks(common), "artist long, block long, state array<long>")
+    states = states.groupBy("artist", "block").agg(F.expr(_added_up("collect_list(state)", common)).alias("state"))
 
     # The artists of a mask are linked to each other through the one whose mask it is.
     others = F.expr(f"transform(filter(sequence(0, 63), i -> getbit(state[{common - 1}], i) = 1), i -> block * 64 + i)")
-    chain = F.expr("transform(others, (other, i) -> struct(CASE WHEN i = 0 THEN artist ELSE others[i - 1] END AS artist, other))")
+    before = F.expr("concat(array(artist), slice(others, 1, greatest(size(others) - 1, 0)))")
+    chain = F.arrays_zip(before.alias("artist"), F.col("others").alias("other"))
     links = states.select("artist", others.alias("others")).select(F.explode(chain).alias("link")).select("link.*")
     return links.where("artist != other").distinct(), names
 
