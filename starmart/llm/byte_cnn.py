@@ -109,7 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
     room = F.greatest(F.length(text) - CHUNK, F.lit(0)) + 1
     part = F.substring(text, F.pmod(F.xxhash64("doc_id", F.lit(1)), room).cast("int") + 1, F.lit(CHUNK))
     # Bounded by ``sample``.
-    rows = docs.join(F.broadcast(known), "doc_id").where("text != ''").select("doc_id", part, "quality").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where("text != ''").select("doc_id", part, "quality").collect()
     rows.sort()
     chunks = [np.frombuffer(bytes(text).ljust(CHUNK, b"\0"), np.uint8) for _, text, _ in rows]
     return train(np.array(chunks, np.uint8).reshape(-1, CHUNK), np.array([q for *_, q in rows], np.float32))

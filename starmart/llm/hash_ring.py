@@ -12,6 +12,8 @@ cell's rows go. Within a cell, rows are told apart by their rank.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -54,7 +56,9 @@ def place_cells(counts: np.ndarray, shards: int, virtual_nodes: int) -> list[tup
     return runs
 
 
-def ring_shards(rows: DataFrame, shards: int, key: str = "doc_id", virtual_nodes: int = 128) -> DataFrame:
+def ring_shards(
+    rows: DataFrame, shards: int, key: Sequence[str] = ("doc_id",), virtual_nodes: int = 128
+) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, a gapless number from 0 within the shard.
 
     Shards differ by one row at most. The same rows get the same places, whatever their
@@ -62,7 +66,7 @@ def ring_shards(rows: DataFrame, shards: int, key: str = "doc_id", virtual_nodes
     open. An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
-    mark = F.xxhash64(F.col(key))
+    mark = F.xxhash64(*key)
     cell = F.pmod(mark, F.lit(CELLS)).cast("int")
     counts = np.zeros(CELLS, np.int64)
     for found in rows.groupBy(cell.alias("cell")).count().collect():  # CELLS rows at most
@@ -71,7 +75,7 @@ def ring_shards(rows: DataFrame, shards: int, key: str = "doc_id", virtual_nodes
     table = rows.sparkSession.createDataFrame(
         runs, "_run_cell int, _run_first long, _run_end long, shard int, _run_slot long"
     )
-    within = Window.partitionBy("_cell").orderBy("_mark", key)
+    within = Window.partitionBy("_cell").orderBy("_mark", *key)
     ranked = rows.withColumns({"_cell": cell, "_mark": mark})
     ranked = ranked.withColumn("_rank", F.row_number().over(within).cast("long") - 1)
     here = (F.col("_cell") == F.col("_run_cell")) & F.expr("_rank >= _run_first AND _rank < _run_end")

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components, local_roots
 from ..session import checkpoint_root
-from .components import connected_components, local_roots
 
 GOLAY = 0b101011100011  # generator polynomial of the [23, 12] code
 BITS, RADIUS = 23, 3

@@ -147,7 +147,9 @@ def mix_sources(
     same mix. No documents give no rows; sources of size 0 give none either.
     """
     plan = plan_mix(docs, size, weights, share, repeats, shards, seed)
-    placed = place_documents(docs, plan, seed).withColumn("_shard", F.explode("shards"))
+    # The rows travel as one column, so none of theirs can be mistaken for one of the plan.
+    rows = docs.select("doc_id", "source", F.struct("*").alias("_row"))
+    placed = place_documents(rows, plan, seed).withColumn("_shard", F.explode("shards"))
     shuffled = placed.repartitionByRange("_shard", F.xxhash64("doc_id", "_shard", F.lit(seed)))
     ordered = shuffled.sortWithinPartitions("_shard", F.xxhash64("doc_id", "_shard", F.lit(seed)))
-    return ordered.select(*(F.col(f"`{c}`") for c in docs.columns))
+    return ordered.select("_row.*")

@@ -6,7 +6,8 @@ frequent below its parent and its share of blocked URLs differs clearly from the
 Other segments merge into one wildcard branch, but those with labels only join segments
 without if they are a pattern: most segments there have labels, and nearly all of these say the
 same. A few labelled sections thus say nothing about the sections beside them, however many
-URLs they have. Shares are smoothed towards one half, where branches without labels stay. A URL
+URLs they have. A template is settled once it has no labels or a single path, so the tree
+is as deep as the labels need it. Shares are smoothed towards one half, where branches without labels stay. A URL
 that no rule decides is blocked if nearly all of its template's smoothed labels are.
 
 Everything is built from DataFrame functions over distinct host and path pairs.
@@ -15,13 +16,13 @@ Everything is built from DataFrame functions over distinct host and path pairs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-DEPTH = 6
 WILDCARD = "*"
 PRIOR = 4.0  # labels, half of them blocked, that every template starts with
 ALIKE = 0.8  # the smoothed part of labelled segments that has to agree in a pattern
@@ -60,8 +61,7 @@ def path_templates(urls: DataFrame, min_share: float = 0.05, min_count: int = 5,
     labelled ones, ``labelled``, and of ``blocked`` ones. Adds ``template`` and ``purity``. A
     segment is frequent from ``min_count`` URLs and a share of ``min_share`` below its parent
     on; its share of blocked URLs is distinct from ``distinct_at`` standard errors on. A segment
-    named like the wildcard is written ``%2A``.
-    Segments beyond DEPTH are one wildcard.
+    named like the wildcard is written ``%2A``; all that follows a settled template is ``**``.
     """
     checkpoint_root(urls.sparkSession)
     sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
@@ -69,10 +69,19 @@ def path_templates(urls: DataFrame, min_share: float = 0.05, min_count: int = 5,
     nodes = urls.withColumns({
         "_segments": F.filter(F.split("path", "/"), lambda s: s != ""),
         "template": F.col("host"),
-    }).checkpoint()
-    depth = min(DEPTH, nodes.agg(F.max(F.size("_segments"))).first()[0] or 0)
-    for level in range(depth):
-        below = nodes.where(F.size("_segments") > level).withColumn("segment", F.get("_segments", F.lit(level)))
+    })
+    settled, level = [], 0
+    while True:
+        undecided = nodes.groupBy("template").agg(F.count("*").alias("paths"), F.sum("labelled").alias("labels"))
+        undecided = undecided.where("paths > 1 AND labels > 0").select("template", F.lit(True).alias("_undecided"))
+        more = F.size("_segments") > level
+        marked = nodes.join(undecided, "template", "left").withColumn("_open", more & F.col("_undecided").isNotNull()).checkpoint()
+        rest = F.when(more, F.lit("/**")).otherwise("")
+        settled.append(marked.where("NOT _open").select(*urls.columns, F.concat("template", rest).alias("template")))
+        nodes = marked.where("_open").drop("_undecided", "_open")
+        if nodes.isEmpty():
+            break
+        below = nodes.withColumn("segment", F.get("_segments", F.lit(level)))
         branches = below.groupBy("template", "segment").agg(*sums).checkpoint()
         # Each labelled segment has one vote, however many URLs it has.
         share = F.try_divide("blocked", "labelled")
@@ -93,15 +102,12 @@ def path_templates(urls: DataFrame, min_share: float = 0.05, min_count: int = 5,
         kept = branches.join(parents, "template").where(own).select("template", F.col("segment").alias("own")).checkpoint()
         here = (nodes.template == kept.template) & (F.get(nodes._segments, F.lit(level)) == kept.own)
         name = F.when(F.col("own") == WILDCARD, "%2A").otherwise(F.col("own"))
-        step = F.when(F.size("_segments") > level, F.concat(F.lit("/"), F.coalesce(name, F.lit(WILDCARD))))
-        nodes = nodes.join(kept, here, "left").select(
-            *urls.columns, "_segments", F.concat(nodes.template, F.coalesce(step, F.lit(""))).alias("template")
-        ).checkpoint()
-    nodes = nodes.withColumn(
-        "template", F.when(F.size("_segments") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
-    )
+        step = F.concat(nodes.template, F.lit("/"), F.coalesce(name, F.lit(WILDCARD)))
+        nodes = nodes.join(kept, here, "left").select(*urls.columns, "_segments", step.alias("template"))
+        level += 1
+    nodes = reduce(DataFrame.unionByName, settled)
     known = nodes.groupBy("template").agg(*sums).select("template", purity.alias("purity")).checkpoint()
-    return nodes.drop("_segments").join(known, "template")
+    return nodes.join(known, "template")
 
 
 def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], threshold: float = 0.8) -> DataFrame:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components, local_roots
 from ..session import checkpoint_root
-from .components import connected_components, local_roots
 
 PART = 2048
 ROWS = 256  # rows of a tile that are compared at a time

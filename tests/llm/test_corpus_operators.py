@@ -35,7 +35,7 @@ def test_ring_fills_all_shards_and_moves_little(spark):
         assert len(sizes) == n and sizes.max() - sizes.min() <= 1
         assert all(sorted(g) == list(range(len(g))) for _, g in placed.groupby("shard").slot)
     both = found[7].merge(found[8], on="doc_id")
-    assert (both.shard_x != both.shard_y).mean() < 0.5  # a modulus would move seven of eight rows
+    assert (both.shard_x != both.shard_y).mean() < 0.2  # an eighth has to move; a modulus would move seven of eight rows
     assert ring_shards(rows.limit(0), 3).isEmpty()
     assert ring_shards(documents(spark, [(None, "a"), (None, "a"), (1, None)]), 2).count() == 3
 
@@ -57,6 +57,33 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0), word_count("text"), (1,)).isEmpty()
 
 
+def test_copies_of_a_row_can_be_spread(spark):
+    rows = spark.createDataFrame([(i, copy) for i in range(2000) for copy in (1, 2)], "doc_id long, copy int")
+    placed = ring_shards(rows, 8, key=("doc_id", "copy")).toPandas().pivot(index="doc_id", columns="copy", values="shard")
+    assert abs((placed[1] == placed[2]).mean() - 1 / 8) < 0.05
+
+
+def test_mix_keeps_columns_named_as_in_its_plan(spark):
+    names = ["target", "shards", "source_size", "_row", "_shard"]
+    docs = documents(spark, [(i, "a b c", "s", *[f"{n}{i}" for n in names]) for i in range(50)], f"doc_id long, text string, source string, {' string, '.join(names)} string")
+    mixed = mix_sources(docs, word_count("text"), (1,))
+    assert mixed.columns == docs.columns and set(mixed.collect()) <= set(docs.collect()) and not mixed.isEmpty()
+
+
+def test_paths_that_part_late_are_judged_apart(spark):
+    start = "http://example.com/a/b/c/d/e/f/g"
+    urls = [f"{start}/bad/{i}" for i in range(40)] + [f"{start}/fine/{i}" for i in range(8)] + [f"http://example.com/{'x/' * 300}end"]
+    found = judge_urls(documents(spark, list(enumerate(urls)), "page_id long, url string"), ["example.com/a/b/c/d/e/f/g/bad/"], [])
+    assert {r.url for r in found.where("verdict = 'block'").collect()} == set(urls[:40])
+
+
+def test_classifier_ignores_other_columns(spark):
+    docs = documents(spark, [(i, "good text" if i % 2 else "#### ####", 0, 0.5) for i in range(40)], "doc_id long, text string, quality int, score double")
+    labels = documents(spark, [(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_documents(docs, fit(docs, labels)).collect()}
+    assert min(scores[i] for i in range(1, 40, 2)) > max(scores[i] for i in range(0, 40, 2))
+
+
 def test_targets_share_what_a_full_source_cannot_take():
     assert target_sizes([10, 100, 100], [3, 1, 1], 200, 2).tolist() == [20, 90, 90]
 

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from starmart.llm import simhash_anchors as anchors
-from starmart.llm.components import connected_components
+from starmart.operators.components import connected_components
 
 
 def plain_fingerprint(text):
