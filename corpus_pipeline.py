@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_cnn import fit, score_documents
@@ -48,8 +48,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a shard and a slot in it."""
-    return ring_shards(docs, SHARDS)
+    """Give every row a shard and a slot in it; the copies of a document go to places of their own."""
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    numbered = docs.withColumn("_copy", F.row_number().over(copies))
+    return ring_shards(numbered, SHARDS, key=("doc_id", "_copy")).drop("_copy")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
