@@ -76,14 +76,22 @@ def test_recommended_songs_are_new_to_the_user_and_near_their_taste(spark):
     assert recommend_songs(plays.limit(0), catalogue).isEmpty()
 
 
-def test_all_neighbours_of_a_popular_song_count(spark, monkeypatch):
-    """Sixty users play the hit next to one song each; another knows the hit and fifty of these songs."""
-    monkeypatch.setattr(recommendations, "PART", 7)
-    rows = [(f"u{i}", "s", at, song) for i in range(60) for at, song in enumerate(["hit", f"n{i:02}"])]
-    rows += [("fan", f"s{i}", 0, song) for i, song in enumerate(["hit", *(f"n{i:02}" for i in range(50))])]
-    plays = spark.createDataFrame(rows, "user_id string, session_id string, n int, song_id string").selectExpr(
-        "user_id", "session_id", "timestamp_ntz'2026-11-01' + make_dt_interval(0, 0, n) AS start_time", "song_id"
-    )
+def test_every_song_of_a_full_bucket_is_compared(spark, monkeypatch):
+    """Sixty users play the hit and one song of a group of twenty; the groups' songs have fans in common."""
+    rows = [(f"u{i}", song) for i in range(60) for song in ("hit", f"n{i % 20:02}", f"n{(i * 7 + 1) % 20:02}")]
+    plays = spark.createDataFrame(rows, "user_id string, song_id string")
     catalogue = plays.selectExpr("song_id", "'t' AS title", "'a' AS artist_name").distinct()
-    found = {r.song_id: r.score for r in recommend_songs(plays, catalogue).where("user_id = 'fan'").collect()}
-    assert found == {f"n{i}": 1 / 60 for i in range(50, 60)}
+    whole = {(r.user_id, r.place): r.song_id for r in recommend_songs(plays, catalogue).collect()}
+    monkeypatch.setattr(recommendations, "PART", 7)
+    assert len(whole) == 600
+    assert {(r.user_id, r.place): r.song_id for r in recommend_songs(plays, catalogue).collect()} == whole
+
+
+def test_recommendations_find_plays_that_were_held_back(spark):
+    """Users of eight tastes know two thirds of their forty songs; the rest should be offered, not what is popular."""
+    rows = [(user, song) for user in range(240) for song in range(40) if (user * 7 + song * 5) % 3]
+    plays = spark.createDataFrame([(f"u{u}", f"s{u % 8}-{s}") for u, s in rows], "user_id string, song_id string")
+    catalogue = spark.createDataFrame([(f"s{t}-{s}", "t", "a") for t in range(8) for s in range(40)], "song_id string, title string, artist_name string")
+    found = recommend_songs(plays, catalogue).collect()
+    assert len(found) == 2400
+    assert sum(int(r.user_id[1:]) % 8 == int(r.song_id[1]) for r in found) > 0.9 * len(found)
