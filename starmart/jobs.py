@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .catalog import create_tables, describe_tables, publish_tables
 from .functions.calendar import calendar_columns
 from .plans import (
-    communities, exports, merges, pipeline, playlists, quality, recommendations, reports, retention, segments, sketches, star, upgrades,
+    communities, exports, merges, pipeline, playlists, quality, recommendations, repairs, reports, retention, segments, sketches, star, upgrades,
     versions,
 )
 from .schemas import STAGING_EVENTS
@@ -528,6 +528,16 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_songs(_t(spark, data_dir, "loaded_plays"), _t(spark, data_dir, "song_catalog"))
 
 
+def repair_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the fact table by one with every play once, also those whose song was delivered late."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    wh.append("songplays", _fact(spark, data_dir))
+    records = _songs(spark, data_dir).unionByName(pipeline.song_rows(_t(spark, data_dir, "song_docs")))
+    wh.replace("songplays", repairs.repaired_songplays(wh.table("songplays"), _log(spark, data_dir), records))
+    return wh.table("songplays")
+
+
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of songs that at least 1% of all sessions have in common."""
     return playlists.songs_played_together(_fact(spark, data_dir))
