@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from .catalog import create_tables, describe_tables, publish_tables
 from .functions.calendar import calendar_columns
 from .plans import (
-    communities, exports, merges, pipeline, playlists, quality, recommendations, repairs, reports, retention, segments, sketches, star, upgrades,
-    versions,
+    communities, exports, merges, pipeline, playlists, quality, recommendations, repairs, reports, retention, segments, sketches, star, totals,
+    upgrades, versions,
 )
 from .schemas import STAGING_EVENTS
 from .session import fresh_work_dir, use_utc
@@ -538,6 +538,16 @@ def repair_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("songplays")
 
 
+def refresh_daily_song_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the new plays and update the stored daily totals of the songs that they touch."""
+    use_utc(spark)
+    wh = _warehouse(spark)
+    wh.append("songplays", _fact(spark, data_dir))
+    totals.store_totals(wh)
+    new = star.build_songplays(_events(spark, data_dir), _songs(spark, data_dir), wh.table("songplays"))
+    return totals.load_and_refresh(wh, new)
+
+
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of songs that at least 1% of all sessions have in common."""
     return playlists.songs_played_together(_fact(spark, data_dir))
