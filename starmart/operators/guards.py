@@ -24,9 +24,12 @@ def anti_join_existing(
     target: DataFrame,
     pairs: Sequence[tuple[str, str]],
     time_range: tuple[DataFrame, str, str] | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Rows of ``new`` with no target row equal on every ``(new_col, target_col)``.
 
+    A NULL equals nothing, or with ``nulls_match`` another NULL.
+
     ``time_range = (source, source_col, target_col)`` limits the target scan to the
     time span of ``source``, which keeps an incremental load from reading the whole
     history of the target. ``source`` holds the times of all new rows, and is best
@@ -41,7 +44,7 @@ def anti_join_existing(
     tgt = tgt.select(*[F.col(t).alias(f"_t_{i}") for i, t in enumerate(t_cols)])
     cond: Column | None = None
     for i, (n, _) in enumerate(pairs):
-        c = new[n] == tgt[f"_t_{i}"]
+        c = new[n].eqNullSafe(tgt[f"_t_{i}"]) if nulls_match else new[n] == tgt[f"_t_{i}"]
         cond = c if cond is None else cond & c
     return new.join(tgt, cond, "left_anti")
 

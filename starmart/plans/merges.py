@@ -94,10 +94,11 @@ def song_periods(deliveries: DataFrame) -> DataFrame:
 def merge_song_deliveries(wh: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Write the version history and give each delivered song its newest version; return the history.
 
-    Neither the order of the deliveries nor a repeated merge changes the tables.
+    Neither the order of the deliveries nor a repeated merge changes the tables. Both tables
+    change at one moment, so a merge that stops half-way changes neither.
     """
     wh.specs.setdefault(SONG_HISTORY.name, SONG_HISTORY)
-    wh.replace(SONG_HISTORY.name, song_periods(deliveries))
-    history = wh.table(SONG_HISTORY.name)
-    wh.replace("songs", merge_songs(wh.table("songs"), history.where("valid_to IS NULL")))
-    return history
+    history = song_periods(deliveries).checkpoint()
+    songs = merge_songs(wh.table("songs"), history.where("valid_to IS NULL"))
+    wh.replace_all({SONG_HISTORY.name: history, "songs": songs})
+    return wh.table(SONG_HISTORY.name)

@@ -8,8 +8,9 @@ writes nothing, and the stream's own checkpoint makes a restart resume at the
 first unfinished batch. Together this gives exactly-once results without
 deleting anything.
 
-Stateful parts use Spark's state store: de-duplication of repeated requests and
-hourly windows with a watermark. No batch reads or rewrites a whole table.
+Hourly windows with a watermark use Spark's state store. Repeated requests are found in
+the fact table itself, so no state grows with the data. No batch reads or rewrites a
+whole table.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.calendar import from_epoch_millis, to_epoch_millis
+from ..operators.guards import anti_join_existing
 from ..operators.keys import assign_surrogate_key
 from ..plans import star
 from ..plans.quality import late_lines
 from ..schemas import QUARANTINE_SCHEMA, SOURCE_LINE_FIELDS, STAGING_EVENTS, TableSpec
+from ..session import checkpoint_root
 from ..sources.files import lines_under_prefix
 from ..sources.json_lines import split_json_lines, write_json_lines
 from ..warehouse import Warehouse
@@ -142,24 +145,30 @@ def songplays_dedup(
 ) -> None:
     """Append each distinct matched play once, with ids after the loaded ones.
 
-    Copies of a request, in one file or across files, are removed by the
-    stream's de-duplication state; plays already in ``loaded`` are skipped.
+    ``loaded`` holds the plays from before the stream's first start; a play of the same user,
+    time and session is skipped. Copies of a request within a batch are removed there. Copies
+    from earlier batches, however old, are looked up in the fact table, of which only the
+    batch's time span is read.
     """
     good, _ = split_json_lines(lines_under_prefix(lines, prefix), STAGING_EVENTS, paths)
-    rows = star.matched_fact_rows(good, catalogue)
-    guard = loaded.select("user_id", "start_time", "session_id")
-    fresh = rows.join(guard, ["user_id", "start_time", "session_id"], "left_anti")
-    distinct = fresh.dropDuplicates(["user_id", "start_time", "session_id", "song_id", "artist_id"])
+    request = ["user_id", "start_time", "session_id", "song_id", "artist_id"]
+    checkpoint_root(wh.spark)
 
-    # The largest id is looked up once; from then on each batch adds its rows to it.
+    # The largest ids are looked up once; from then on each batch adds its rows to the last.
+    before = loaded.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
     last_id = wh.table("songplays").agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
 
     def write(batch: DataFrame, step: str) -> None:
         nonlocal last_id
-        keyed = assign_surrogate_key(batch, "songplay_id", star.FACT_COLUMNS, start_after=last_id)
+        rows = batch.dropDuplicates(request).checkpoint()
+        span = (rows, "start_time", "start_time")
+        fresh = anti_join_existing(rows, loaded, [(c, c) for c in request[:3]], span)
+        streamed = wh.table("songplays").where(F.col("songplay_id") > before)
+        fresh = anti_join_existing(fresh, streamed, [(c, c) for c in request], span, nulls_match=True)
+        keyed = assign_surrogate_key(fresh, "songplay_id", star.FACT_COLUMNS, start_after=last_id)
         last_id += wh.append("songplays", keyed, step=step)
 
-    _drain(distinct, once_per_batch(wh, "songplays", write), checkpoint)
+    _drain(star.matched_fact_rows(good, catalogue), once_per_batch(wh, "songplays", write), checkpoint)
 
 
 def plays_per_hour(

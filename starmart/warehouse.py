@@ -101,16 +101,20 @@ class Warehouse:
         return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
 
     def _record(self, table: str, action: str, write_id: str, step: str, rows: int) -> None:
-        seq = len(self.log()) + 1
-        rec = [(seq, table, action, write_id, step, rows, datetime.now(timezone.utc).isoformat())]
+        self._record_all([(table, action, write_id, step, rows)])
+
+    def _record_all(self, changes: list[tuple[str, str, str, str, int]]) -> None:
+        """Commit changes of several tables as one file, so that all of them count or none."""
+        seq, now = len(self.log()) + 1, datetime.now(timezone.utc).isoformat()
+        recs = [(seq + i, *change, now) for i, change in enumerate(changes)]
         (
-            self.spark.createDataFrame(rec, _LOG_SCHEMA)
+            self.spark.createDataFrame(recs, _LOG_SCHEMA)
             .coalesce(1)
             .write.mode("append")
             .json(self._log_dir)
         )
         if self._cached_log is not None:
-            self._cached_log.append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
+            self._cached_log.extend(dict(zip(_LOG_SCHEMA.fieldNames(), rec)) for rec in recs)
 
     def committed_steps(self) -> set[str]:
         return {r["step"] for r in self.log() if r["step"]}
@@ -176,10 +180,18 @@ class Warehouse:
         The new rows are written before the table is reset, so the write may
         read the current contents; readers switch over at the commit record.
         """
-        added = self.append(name, df, step=step, commit=False, check_required=check_required)
-        write_id = self.last_folder.rsplit("/", 1)[1]
-        self._record(name, "replace", write_id, step or "", added)
-        return added
+        return self.replace_all({name: df}, step, check_required)[name]
+
+    def replace_all(
+        self, contents: dict[str, DataFrame], step: str | None = None, check_required: bool = True
+    ) -> dict[str, int]:
+        """Replace the contents of several tables at one moment; returns their numbers of rows."""
+        changes = []
+        for name, df in contents.items():
+            added = self.append(name, df, commit=False, check_required=check_required)
+            changes.append((name, "replace", self.last_folder.rsplit("/", 1)[1], step or "", added))
+        self._record_all(changes)
+        return {name: added for name, *_, added in changes}
 
     def append_marker(self, step: str) -> None:
         """Record that a multi-write step finished (no table changes)."""

@@ -4,6 +4,8 @@ All rows are made up for the tests.
 """
 
 import json
+import os
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
@@ -75,6 +77,41 @@ def test_late_lines_are_counted_once_over_restarts(spark):
     assert found == [("1970-01-01", 2, 1, 0, 172_799_999), ("1970-01-02", 1, 3, 2, 86_400_000)]
 
 
+def test_a_request_repeated_weeks_later_is_loaded_once(spark):
+    folder, root = fresh_work_dir(spark, "lines"), fresh_work_dir(spark, "warehouse")
+    week = 7 * 24 * 60 * MINUTE
+
+    def play(at, user="1", session=5, title="A"):
+        event = {"ts": START + at, "userId": user, "sessionId": session, "page": "NextSong", "song": title, "artist": "B", "length": 1.5}
+        return json.dumps({k: v for k, v in event.items() if v is not None})
+
+    catalogue = spark.createDataFrame(
+        [("S1", "A", "R", "B", 1.5), ("S2", "A", "R", "B", 1.5), ("S3", "C", "R", "B", 1.5)],
+        "song_id string, title string, artist_id string, artist_name string, duration double",
+    )
+    wh = Warehouse(spark, root)
+    start = datetime.fromtimestamp(START / 1000, UTC).replace(tzinfo=None)
+    old = [(7, start, "1", "free", "S9", "R", session, "", "") for session in ("5", None)]
+    wh.append("songplays", spark.createDataFrame(old, wh.specs["songplays"].schema))
+    loaded = spark.read.parquet(wh.last_folder)
+    deliveries = [
+        [play(0), play(0, session=None), play(1), play(1), play(2, user="")],
+        [play(8 * week), play(1, session=None), "no json"],
+        [play(1), play(1, session=None), play(0, session=None), play(8 * week), play(1, title="C")],
+    ]
+    for n, lines in enumerate(deliveries):
+        rows = [(f"log_data/{n}.json", i, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, loads.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        for _ in range(2):  # the second start finds nothing new
+            wh = Warehouse(spark, root)
+            stream = loads.file_stream(spark, folder, loads.LINE_SCHEMA)
+            loads.songplays_dedup(wh, stream, PATHS, catalogue, loaded, f"{root}/_stream")
+    found = wh.table("songplays").where("songplay_id > 7").collect()
+    assert len(found) == len({(r.session_id, r.song_id, r.start_time) for r in found}) == 9  # four requests with two catalogue songs each, and one with another song
+    assert sorted(r.songplay_id for r in found) == list(range(8, 17))
+    assert "state" not in os.listdir(f"{root}/_stream")  # no state that grows with the plays
+
+
 def test_run_from_raw_files_takes_the_files_under_the_prefixes(spark, tmp_path):
     contents = {
         "log_data/2018/11/a.json": "\n".join(EVENTS[:4]) + "\n",
