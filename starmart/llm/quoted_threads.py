@@ -3,7 +3,7 @@
 A quoted line starts with a ``>`` for each level at which it was quoted. The lines of one
 level are a passage. Its text, with case and white space evened out, is hashed and joined to
 the messages whose own text is the same. A message answers the one that it quotes at the
-lowest level found. Following the answers up gives each message its conversation and depth.
+lowest level found; deeper levels tell apart messages with the same text. Following the answers up gives each message its conversation and depth.
 
 Everything is built from DataFrame functions, and a message is parsed within its row.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sequence import ordered_scan
 from ..session import checkpoint_root
 
 _MARKS = r"^[ \t]*((?:>[ \t]*)*)"
@@ -34,37 +35,68 @@ def _mark(text: Column) -> Column:
     return F.when(even != "", F.sha2(even.cast("binary"), 256))
 
 
-def link_quotes(messages: DataFrame, scope: str) -> DataFrame:
+def _chain(marks: Column, start: Column, length: Column) -> Column:
+    """A hash of ``length`` successive marks from ``start``; null if the first has no text."""
+    part = F.transform(F.slice(marks, start, length), lambda mark: F.coalesce(mark, F.lit("-")))
+    return F.when(F.element_at(marks, start).isNotNull(), F.sha2(F.array_join(part, " ").cast("binary"), 256))
+
+
+def _quoted_chains(marks: Column, start: Column) -> Column:
+    """Chains of 1, 2, 4, ... and all marks from ``start`` to the deepest quote."""
+    left = F.size(marks) - start + 1
+    doubled = F.transform(F.sequence(F.lit(0), F.floor(F.log2(left)).cast("int")), lambda n: F.pow(F.lit(2), n).cast("int"))
+    lengths = F.array_union(doubled, F.array(left))
+    return F.transform(lengths, lambda n: F.struct(_chain(marks, start, n).alias("chain"), (start - 1).alias("level"), (-n).alias("length")))
+
+
+def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     """The message that each one answers.
 
-    ``messages`` has ``message_id``, unique, ``text``, ``sent``, an order in time, and the column
-    ``scope``, such as the mailbox: only messages of one scope are linked. Returns ``message_id,
-    sent, scope, own_text, parent_id``. Of several earlier messages with the quoted text, the
-    first is the original. Messages that quote nothing known, or have no text, have no parent.
+    ``messages`` has ``message_id``, unique, ``text`` and ``sent``, an order in time, in which null
+    comes first. Messages are linked whatever their conversation, or with ``scope``, a column such
+    as the mailbox, only if they share its value, which may be null. Returns ``message_id, sent,
+    scope, own_text, parent_id``.
+
+    Of several earlier messages with the quoted text, the parent is the one that itself quotes
+    what stands below it in the answer, as deep as that goes, and of these the last. Messages
+    that quote nothing known, or have no text, have no parent.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    parsed = messages.select("message_id", "sent", F.col(scope).alias("scope"), lines.alias("lines"))
-    deepest = F.array_max(F.transform("lines", _level))
-    quotes = F.when(deepest > 0, F.transform(F.sequence(F.lit(1), deepest), lambda k: _mark(passage(F.col("lines"), k))))
+    group = F.col(scope) if scope else F.lit(None).cast("string")
+    parsed = messages.select("message_id", "sent", group.alias("scope"), lines.alias("lines"))
+    levels = F.sequence(F.lit(0), F.array_max(F.transform("lines", _level)))
     parsed = parsed.select(
-        "message_id", "sent", "scope", passage(F.col("lines"), F.lit(0)).alias("own_text"), quotes.alias("quotes")
-    ).checkpoint()
-    originals = parsed.groupBy("scope", _mark(F.col("own_text")).alias("mark")).agg(
-        F.min(F.struct("sent", "message_id")).alias("original")
+        "message_id", "sent", "scope", F.transform(levels, lambda k: passage(F.col("lines"), k)).alias("passages")
+    )
+    parsed = parsed.select(
+        "message_id", "sent", "scope", F.element_at("passages", 1).alias("own_text"), F.transform("passages", _mark).alias("marks")
     ).checkpoint()
-    quoted = parsed.select("message_id", "sent", "scope", F.posexplode("quotes").alias("level", "mark"))
-    found = quoted.join(originals, ["scope", "mark"]).where(F.col("original.sent") < F.col("sent"))
-    parents = found.groupBy("message_id").agg(F.min_by("original.message_id", "level").alias("parent_id"))
-    return parsed.drop("quotes").join(parents, "message_id", "left")
-
-
-def build_conversations(messages: DataFrame, scope: str) -> DataFrame:
+    marks, one = F.col("marks"), F.lit(1)
+    own = parsed.select(
+        "scope", "sent", F.explode(F.transform(F.sequence(one, F.size(marks)), lambda n: _chain(marks, one, n))).alias("chain"),
+        F.lit(1).alias("is_original"), F.struct("sent", "message_id").alias("original"),
+    )
+    starts = F.sequence(F.lit(2), F.size(marks))
+    quoted = parsed.where(F.size(marks) > 1).select(
+        "scope", "sent", "message_id", F.inline(F.flatten(F.transform(starts, lambda k: _quoted_chains(marks, k))))
+    ).withColumn("is_original", F.lit(0))
+    # In the order of time, the last original so far is the one that a quote refers to. A quote
+    # comes before originals of the same time. Texts that many messages quote are split.
+    both = own.unionByName(quoted, allowMissingColumns=True).where("chain IS NOT NULL")
+    found = ordered_scan(
+        both, ["scope", "chain"], [("sent", False), ("is_original", False)], running_maxima={"last": "original"}
+    ).where("is_original = 0 AND last IS NOT NULL")
+    parents = found.groupBy("message_id").agg(F.min_by("last.message_id", F.struct("level", "length")).alias("parent_id"))
+    return parsed.drop("marks").join(parents, "message_id", "left")
+
+
+def build_conversations(messages: DataFrame, scope: str | None = None) -> DataFrame:
     """Conversations in the order of replies, without quotes.
 
-    Returns ``conversation_id, depth, sent, message_id, parent_id, own_text`` and the scope for
+    Returns ``conversation_id, depth, sent, message_id, parent_id, own_text`` and the scope, if any, for
     every message, where the conversation is named by its first message and ``depth`` counts the
-    answers from there. Null texts are empty. Messages must come after those that they quote,
-    so answers never run in a circle. An empty table stays empty.
+    answers from there. Null texts are empty. Answers are later than what they answer, so
+    they never run in a circle. An empty table stays empty.
     """
     checkpoint_root(messages.sparkSession)
     linked = link_quotes(messages, scope).checkpoint()
@@ -85,5 +117,5 @@ def build_conversations(messages: DataFrame, scope: str) -> DataFrame:
         done = done.union(further.where("settled"))
     return linked.join(done, "message_id").select(
         F.col("top").alias("conversation_id"), "depth", "sent", "message_id", "parent_id", "own_text",
-        F.col("scope").alias(scope),
+        *([F.col("scope").alias(scope)] if scope else []),
     )

@@ -248,6 +248,18 @@ def test_quotes_order_replies(spark):
     assert build_conversations(messages.limit(0), "box").isEmpty()
 
 
+def test_deeper_quotes_tell_equal_texts_apart(spark):
+    """Made-up mails: two say "Yes", and each gets an answer after both were sent."""
+    rows = [
+        ("a", 1, "Hi"), ("b", 2, "> Hi\nYes"), ("c", 3, ">> Hi\n> Yes\nMore?"), ("d", 4, ">>> Hi\n>> Yes\n> More?\nYes"),
+        ("e", 5, ">>>> Hi\n>>> Yes\n>> More?\n> Yes\nGood"), ("f", 6, ">> Hi\n> Yes\nWhy?"), ("g", 7, "> Yes\nSo?"),
+        ("h", None, "> Hi\nUndated"), ("i", 8, "> undated\nWhen?"), ("j", 1, "> Hi\nAt once"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id string, sent long, text string")
+    parents = {r.message_id: r.parent_id for r in build_conversations(messages).collect()}
+    assert parents == {"a": None, "b": "a", "c": "b", "d": "c", "e": "d", "f": "b", "g": "d", "h": None, "i": "h", "j": None}
+
+
 def test_long_conversations_keep_their_order(spark):
     """Made-up mails: one row of 21 answers, and 30 answers to the first mail."""
     chain = [(f"c{i:02}", i, "m", (f"> text {i - 1}\n" if i else "") + f"text {i}") for i in range(22)]
