@@ -115,8 +115,10 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 5
     dropped = recurring_lines(docs, min_docs, min_words, min_fixed)
     dropped = dropped.groupBy("doc").agg(F.collect_list("at").alias("_at")).checkpoint()
     joined = docs.withColumn("_doc", F.xxhash64("text")).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    kept = F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains("_at", at))
-    text = F.when(F.col("_at").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    joined = joined.withColumn("_lines", F.when(F.col("_at").isNotNull(), _lines(F.col("text"))))
+    # The places are compared as hashed sets, so long texts take time in proportion to their lines.
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_at")
+    text = F.coalesce(F.array_join(F.transform(kept, lambda at: F.get("_lines", at)), "\n"), "text")
     return joined.withColumns({"text": text, "n_dropped": F.coalesce(F.size("_at"), F.lit(0))}).select(
         *(F.col(f"`{c}`") for c in docs.columns), "n_dropped"
     )
