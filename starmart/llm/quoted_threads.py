@@ -24,9 +24,9 @@ def _level(line: Column) -> Column:
 
 
 def passage(lines: Column, level: Column) -> Column:
-    """The lines quoted at ``level``, without marks; level 0 is the message's own text."""
-    own = F.filter(lines, lambda line: _level(line) == level)
-    return F.btrim(F.array_join(F.transform(own, lambda line: F.regexp_replace(line, _MARKS, "")), "\n"), F.lit(" \t\r\n"))
+    """The words of the lines quoted at ``level``; level 0 is the message's own text."""
+    own = F.filter(lines, lambda line: line["level"] == level)
+    return F.btrim(F.array_join(F.transform(own, lambda line: line["words"]), "\n"), F.lit(" \t\r\n"))
 
 
 def _mark(text: Column) -> Column:
@@ -61,10 +61,13 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     what stands below it in the answer, as deep as that goes, and of these the last. Messages
     that quote nothing known, or have no text, have no parent.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    lines = F.transform(
+        F.split(F.coalesce("text", F.lit("")), "\n"),
+        lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _MARKS, "").alias("words")),
+    )
     group = F.col(scope) if scope else F.lit(None).cast("string")
     parsed = messages.select("message_id", "sent", group.alias("scope"), lines.alias("lines"))
-    levels = F.sequence(F.lit(0), F.array_max(F.transform("lines", _level)))
+    levels = F.sequence(F.lit(0), F.array_max("lines.level"))
     parsed = parsed.select(
         "message_id", "sent", "scope", F.transform(levels, lambda k: passage(F.col("lines"), k)).alias("passages")
     )
