@@ -2,8 +2,8 @@
 
 Tasks turn their texts into segments of numbered words. A phrase can only be frequent if all
 its words and all its pairs of neighbours are. So hashes of words and pairs are counted first,
-and each segment learns which of its own reach the least count. Where hashes are equal by
-chance, too much passes, never too little.
+then those of longer phrases made of frequent pairs, and each segment learns which of its own
+reach the least count. Where hashes are equal by chance, too much passes, never too little.
 
 What is left is counted in acyclic automata with weighted arcs. Each segment builds one from
 its sorted phrases for every prefix range. The automata of a range are united, adding
@@ -117,7 +117,8 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments of one language each.
 
     ``ids`` number the words from 1 in the order of ``words``, which are separated by spaces; 0 ends
-    a piece of text. ``n`` counts the words, and ``sample`` has some pairs of neighbours.
+    a piece of text. They are compressed, and ``size`` is their number. ``n`` counts the words, and
+    ``sample`` has some pairs of neighbours.
     """
     segment, size = TaskContext.get().partitionId() << 32, 0
     numbers: defaultdict[str, defaultdict[bytes, int]] = defaultdict(_numbering)
@@ -136,7 +137,8 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sample = [words[ids[i] - 1] + b" " + words[ids[i + 1] - 1] for i in pairs]
             columns = {
                 "segment": pa.array([segment]), "lang": pa.array([lang]), "n": pa.array([int((ids > 0).sum())]),
-                "words": pa.array([b" ".join(words)]), "ids": pa.array([ids.tobytes()]),
+                "words": pa.array([b" ".join(words)]), "size": pa.array([len(ids)]),
+                "ids": pa.array([pa.compress(ids.tobytes(), "zstd", asbytes=True)]),
                 "sample": pa.array([sample], pa.list_(pa.binary())),
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -170,31 +172,70 @@ def _numbering() -> defaultdict[bytes, int]:
     return numbers
 
 
-def _hashes(lang: str, words: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of a segment and for the pair that starts there; 0 where there is none."""
-    seed = xxhash.xxh64_intdigest(lang)
-    known = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    single = np.append(np.uint64(0), known)[ids]
-    after = np.append(single[1:], np.uint64(0))
-    pair = (single ^ single >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + after
-    pair[(single == 0) | (after == 0)] = 0
-    return single, pair
+def _ids(segment: dict) -> np.ndarray:
+    return np.frombuffer(pa.decompress(segment["ids"], 4 * segment["size"], "zstd", asbytes=True), np.int32)
 
 
-def _hash_counts(buckets: int):
-    """How often each hash occurs in each segment, in buckets of hashes."""
+def _hashes(segment: dict, longest: int) -> Iterator[np.ndarray]:
+    """For each length, a hash of the phrase that starts at each place of a segment; 0 where there is none."""
+    words, seed = segment["words"].split(), xxhash.xxh64_intdigest(segment["lang"])
+    known = np.fromiter((xxhash.xxh64_intdigest(w, seed) | 1 for w in words), np.uint64, len(words))
+    single = phrase = np.append(np.uint64(0), known)[_ids(segment)]
+    yield single
+    for length in range(2, longest + 1):
+        phrase, after = phrase[:-1], single[length - 1 :]
+        mixed = (phrase ^ phrase >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + after
+        phrase = np.where((phrase > 0) & (after > 0), mixed | np.uint64(1), np.uint64(0))
+        yield phrase
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are among the ``known`` ones, which are sorted."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
+def _known(frequent: pa.Table) -> np.ndarray:
+    return np.sort(np.frombuffer(b"".join(frequent.column("hashes").to_pylist()), np.uint64))
+
+
+_COUNTS = "bucket int, segment long, hashes binary, n binary"
+
+
+def _in_buckets(segment: int, hashes: np.ndarray, buckets: int) -> pa.Table:
+    """How often each hash occurs in a segment, in buckets of hashes."""
+    marks, n = np.unique(hashes, return_counts=True)
+    cuts = np.searchsorted(marks, np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets))
+    parts = zip(np.split(marks, cuts), np.split(n.astype(np.int32), cuts))
+    rows = [(bucket, segment, m.tobytes(), c.tobytes()) for bucket, (m, c) in enumerate(parts) if len(m)]
+    return _table(rows, bucket=pa.int32(), segment=pa.int64(), hashes=pa.binary(), n=pa.binary())
+
+
+def _count_short(buckets: int):
+    """Counts the words and the pairs of neighbours of each segment."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                single, pair = _hashes(row["lang"], row["words"].split(), np.frombuffer(row["ids"], np.int32))
-                marks, n = np.unique(np.concatenate([single[single > 0], pair[pair > 0]]), return_counts=True)
-                cuts = np.searchsorted(marks, np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets))
-                parts = list(zip(np.split(marks, cuts), np.split(n.astype(np.int32), cuts)))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(buckets, dtype=np.int32)), pa.array([row["segment"]] * buckets),
-                    pa.array([m.tobytes() for m, _ in parts]), pa.array([c.tobytes() for _, c in parts]),
-                ], ["bucket", "segment", "hashes", "n"])
+                hashes = np.concatenate([h[h > 0] for h in _hashes(row, 2)])
+                yield from _in_buckets(row["segment"], hashes, buckets).to_batches()
+
+    return counted
+
+
+def _count_long(buckets: int, longest: int):
+    """Counts the phrases of three words or more of a segment whose pairs are all frequent."""
+
+    def counted(segments: pa.Table, frequent: pa.Table) -> pa.Table:
+        [segment] = segments.to_pylist()
+        _, pairs, *longer = _hashes(segment, longest)
+        goes_on = possible = _among(pairs, _known(frequent))
+        found = []
+        for length, hashes in enumerate(longer, 3):
+            possible = possible[:-1] & goes_on[length - 2 :]
+            found.append(hashes[possible & (hashes > 0)])
+        return _in_buckets(segment["segment"], np.concatenate(found), buckets)
 
     return counted
 
@@ -214,27 +255,32 @@ def _frequent_hashes(least: int):
     return frequent
 
 
+def _phrases_within_reach(segments: DataFrame, least: int, longest: int, buckets: int) -> DataFrame:
+    """``segment, hashes``: the phrases of each segment that occur ``least`` times or more in all of them."""
+    reach = _frequent_hashes(least), "segment long, hashes binary"
+    frequent = segments.mapInArrow(_count_short(buckets), _COUNTS).groupBy("bucket").applyInArrow(*reach)
+    if longest < 3:
+        return frequent
+    frequent = frequent.checkpoint()
+    longer = segments.groupBy("segment").cogroup(frequent.groupBy("segment")).applyInArrow(_count_long(buckets, longest), _COUNTS)
+    return frequent.union(longer.groupBy("bucket").applyInArrow(*reach))
+
+
 # ------------------------------------------------------------------------------ automata
 
 
 def _frequent_phrases(segment: dict, frequent: np.ndarray, longest: int) -> list[tuple[Phrase, int]]:
-    """The phrases of a segment made of frequent words and pairs, in ascending order, with their counts there."""
-    words, ids = segment["words"].split(), np.frombuffer(segment["ids"], np.int32)
-    if not len(frequent):
-        return []
-    frequent = np.sort(frequent)
-    single, pair = (
-        (x > 0) & (frequent[np.minimum(np.searchsorted(frequent, x), len(frequent) - 1)] == x)
-        for x in _hashes(segment["lang"], words, ids)
-    )
-    at = np.flatnonzero(single)
+    """The phrases of a segment whose hashes are frequent, in ascending order, with their counts there."""
+    words, ids = segment["words"].split(), _ids(segment)
+    at = np.arange(len(ids))
     node = np.zeros(len(at), np.int64)  # the phrase that starts at each place, as a number in ``phrases``
     phrases: list[Phrase] = [()]
     found: list[tuple[Phrase, int]] = []
-    for length in range(1, longest + 1):
-        if length > 1:
-            goes_on = pair[at + length - 2]
-            at, node = at[goes_on], node[goes_on]
+    for length, hashes in enumerate(_hashes(segment, longest), 1):
+        inside = np.searchsorted(at, len(hashes))
+        at, node = at[:inside], node[:inside]
+        goes_on = _among(hashes[at], frequent)
+        at, node = at[goes_on], node[goes_on]
         keys, node, n = np.unique(node * (len(words) + 1) + ids[at + length - 1], return_inverse=True, return_counts=True)
         before, last = np.divmod(keys, len(words) + 1)
         phrases = [(*phrases[b], words[w - 1]) for b, w in zip(before.tolist(), last.tolist())]
@@ -268,7 +314,7 @@ def _range_automata(ranges: Ranges, longest: int):
 
     def built(segments: pa.Table, frequent: pa.Table) -> pa.Table:
         rows = []
-        hashes = np.frombuffer(b"".join(frequent.column("hashes").to_pylist()), np.uint64)
+        hashes = _known(frequent)
         for segment in segments.to_pylist():
             lang = segment["lang"]
             phrases = _frequent_phrases(segment, hashes, longest)
@@ -342,19 +388,14 @@ def mine_phrases(
     checkpoint_root(spark)
     count = shuffle_partitions(spark)
     texts = docs.select(F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit("")).cast("binary"))
-    schema = "segment long, lang string, n long, words binary, ids binary, sample array<binary>"
+    schema = "segment long, lang string, n long, words binary, size long, ids binary, sample array<binary>"
     segments = texts.mapInArrow(_segments, schema).checkpoint()
-    hashes = segments.select("segment", "lang", "words", "ids").mapInArrow(
-        _hash_counts(4 * count), "bucket int, segment long, hashes binary, n binary"
-    )
-    frequent = hashes.groupBy("bucket").applyInArrow(_frequent_hashes(min_count), "segment long, hashes binary")
+    coded = segments.select("segment", "lang", "words", "size", "ids")
+    frequent = _phrases_within_reach(coded, min_count, longest, 4 * count)
 
     ranges = Ranges(segments, count)
     automaton = "lang string, range int, automaton binary"
-    built = (
-        segments.select("segment", "lang", "words", "ids").groupBy("segment")
-        .cogroup(frequent.groupBy("segment")).applyInArrow(_range_automata(ranges, longest), automaton)
-    )
+    built = coded.groupBy("segment").cogroup(frequent.groupBy("segment")).applyInArrow(_range_automata(ranges, longest), automaton)
     united = built.groupBy("lang", "range").applyInArrow(_united(min_count), automaton).checkpoint()
 
     cuts = united.select("lang", "automaton").mapInArrow(

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from starmart.llm.phrase_mining import CountAutomaton, mine_phrases, unite
+from starmart.llm.phrase_mining import CountAutomaton, _phrases_within_reach, _segments, mine_phrases, unite
 
 
 def plain_phrases(rows, least, longest, top, absorbed_at):
@@ -59,6 +59,15 @@ def test_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([("en", "a b c"), ("en", None)], "lang string, text string")).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_left_out(spark):
+    # Both pairs of "a b c" are frequent, but the three words stand together only once.
+    texts = ["a b"] * 9 + ["b c"] * 9 + ["a b c", "d e f"] + ["d e f"] * 9
+    rows = spark.createDataFrame([("en", t.encode()) for t in texts], "lang string, text binary").coalesce(1)
+    schema = "segment long, lang string, n long, words binary, size long, ids binary, sample array<binary>"
+    reach = _phrases_within_reach(rows.mapInArrow(_segments, schema), 9, 5, 4).collect()
+    assert sum(len(row.hashes) for row in reach) == 8 * len("a|b|c|d|e|f|a b|b c|d e|e f|d e f".split("|"))
+
+
 def test_automata_add_up():
     dice = random.Random(2)
     counts = [Counter(tuple(dice.choices([b"a", b"b", b"c", b"\xc3\xa9"], k=dice.randrange(1, 6))) for _ in range(400)) for _ in range(3)]
