@@ -9,6 +9,7 @@ errors, not on the length of the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,18 @@ def _possible_parts(text: str, errors: int) -> Column:
                     cast(size * (i + 1) div {errors + 1} - {start} AS int)) AS part)))))))""")
 
 
+def _places(
+    texts: DataFrame, columns: tuple[str, str], parts: Callable[[str, int], Column], errors: int, keep: list[str]
+) -> DataFrame:
+    """``keep`` and ``_place``, the hash of a part of each column, for all ways to spread the errors over both."""
+    found = []
+    for first in range(errors + 1):
+        rows = texts.withColumn("_a", F.explode(parts(columns[0], first)))
+        rows = rows.withColumn("_b", F.explode(parts(columns[1], errors - first)))
+        found.append(rows.select(*keep, F.xxhash64(F.lit(first), "_a", "_b").alias("_place")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def misspelt_pairs(asked: DataFrame, known: DataFrame, columns: dict[str, str], errors: int = 2) -> DataFrame:
     """Rows of ``asked`` with the rows of ``known`` that differ by 1 to ``errors`` typing errors.
 
@@ -44,18 +57,16 @@ def misspelt_pairs(asked: DataFrame, known: DataFrame, columns: dict[str, str],
     up the edit distances of both: characters inserted, removed or replaced. Rows should be
     distinct, and rows with a null match nothing.
 
-    Errors can be spread over the columns in ``errors + 1`` ways. Each is a join of its own on
+    Errors can be spread over the columns in ``errors + 1`` ways. Each has look-ups of its own for
     parts of both columns, so one that many rows have in common does not bring them all together.
+    Look-ups travel as hashes, and only those that find something fetch their texts. Where hashes are
+    equal by chance, the distance tells.
     """
     (a, known_a), (b, known_b) = columns.items()
-    found = []
-    for first in range(errors + 1):
-        second = errors - first
-        left = asked.withColumn("_a", F.explode(_possible_parts(a, first)))
-        left = left.withColumn("_b", F.explode(_possible_parts(b, second)))
-        right = known.withColumn("_a", F.explode(_filed_parts(known_a, first)))
-        right = right.withColumn("_b", F.explode(_filed_parts(known_b, second)))
-        near = left.join(right, ["_a", "_b"]).drop("_a", "_b")
-        distance = F.levenshtein(a, known_a) + F.levenshtein(b, known_b)
-        found.append(near.withColumn("distance", distance).where(F.col("distance").between(1, errors)))
-    return reduce(DataFrame.unionByName, found).distinct()
+    asked = asked.withColumn("_row", F.xxhash64(a, b))
+    places = _places(known, (known_a, known_b), _filed_parts, errors, known.columns)
+    look_ups = _places(asked, (a, b), _possible_parts, errors, ["_row"])
+    hits = look_ups.join(places.select("_place"), "_place", "left_semi")
+    near = asked.join(hits, "_row").drop("_row").join(places, "_place").drop("_place")
+    distance = F.levenshtein(a, known_a) + F.levenshtein(b, known_b)
+    return near.withColumn("distance", distance).where(F.col("distance").between(1, errors)).distinct()

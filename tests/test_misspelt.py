@@ -2,6 +2,7 @@
 
 import random
 
+from starmart.operators.misspelt import misspelt_pairs
 from starmart.plans.misspellings import match_misspelt_plays
 
 
@@ -45,3 +46,13 @@ def test_equals_all_pairs(spark):
                 expected.add((*pair, *other, distance, asked.count(pair)))
     assert len(expected) > 50
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_only_look_ups_with_hits_fetch_texts(spark, capsys):
+    asked = spark.createDataFrame([("a long sog", "artist")], "song string, artist string")
+    known = spark.createDataFrame([("a long song", "artist"), ("other", "artist")], "title string, name string")
+    found = misspelt_pairs(asked, known, {"song": "title", "artist": "name"})
+    assert [tuple(row) for row in found.collect()] == [("a long sog", "artist", "a long song", "artist", 1)]
+    found.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "Join LeftSemi" in plan
