@@ -61,17 +61,19 @@ def matched_fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 def new_fact_rows(events: DataFrame, songs: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Matched plays minus those whose user, time and session are loaded.
 
-    The guard is plain equality, so a play without a session always passes.
+    The guard is plain equality, so a play without a session always passes. It only looks at the
+    play, so loaded plays are left out before the others are matched.
     """
-    rows = matched_fact_rows(events, songs)
     if existing is None:
-        return rows
-    return anti_join_existing(
-        rows,
+        return matched_fact_rows(events, songs)
+    candidates = user_text(known_user_plays(events))
+    new = anti_join_existing(
+        candidates,
         existing,
-        [("user_id", "user_id"), ("start_time", "start_time"), ("session_id", "session_id")],
-        time_range=(known_user_plays(events), "ts", "start_time"),
+        [("user_id", "user_id"), ("ts", "start_time"), ("session_id", "session_id")],
+        time_range=(candidates, "ts", "start_time"),
     )
+    return matched_fact_rows(new, songs)
 
 
 def build_songplays(events: DataFrame, songs: DataFrame, existing: DataFrame | None) -> DataFrame:

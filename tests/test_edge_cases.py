@@ -66,6 +66,17 @@ def test_star_builds_on_hand_made_events(spark):
     ]
 
 
+def test_loaded_plays_are_left_out_before_matching(spark, monkeypatch):
+    events = load_json_lines(lines_df(spark, EVENTS), STAGING_EVENTS, PATHS)
+    songs = pipeline.song_rows(docs_df(spark, SONGS))
+    loaded = star.build_songplays(events, songs, None).checkpoint()
+    seen, match = [], star.matched_plays
+    monkeypatch.setattr(star, "matched_plays", lambda plays, records: seen.append(plays) or match(plays, records))
+    # Only the play without a session is new again.
+    assert [(r.songplay_id, r.user_id) for r in star.build_songplays(events, songs, loaded).collect()] == [(6, "3")]
+    assert sorted(r.userId for r in seen[0].collect()) == [3, 3]
+
+
 def test_time_dimension_calendar_boundaries(spark):
     events = load_json_lines(lines_df(spark, EVENTS), STAGING_EVENTS, PATHS)
     rows = {r.start_time: r for r in star.build_time(events, None).collect()}
