@@ -1,19 +1,18 @@
 """Communities of artists that people hear in the same listening sessions.
 
 Counting common sessions for every pair of artists would grow with the square of a session's
-size. Two ideas keep it small:
+size. Three ideas keep it small:
 
-* Artists are numbered, and 64 neighbouring numbers share a block. What a session has
-  of a block is one 64-bit mask, so an artist meets 64 others at once.
+* Each artist is first compared with the most popular artist of each of their sessions only. That
+  already joins most artists to communities.
+* Artists of one community need no further links, so only pairs across communities are counted.
 * Two artists with ``common`` sessions in common still share one after each artist's
-  ``common - 1`` largest sessions are set aside. Those are only looked up for the blocks that
+  ``common - 1`` largest sessions are set aside. Those are only looked up for pairs that
   the others found. So a session with a large part of all plays never meets itself.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,33 +20,40 @@ from ..operators.components import connected_components
 from ..operators.sequence import number_within
 from ..session import checkpoint_root
 
-PART = 10_000  # about as many sessions of an artist are added up at once
 
+def _links_to_popular(rows: DataFrame, common: int) -> DataFrame:
+    """``artist, other``: links that show among sessions whose most popular artist is ``other``."""
+    popular = rows.groupBy("session_id").agg(F.max(F.struct("n", "artist")).getField("artist").alias("other"))
+    pairs = rows.join(popular, "session_id").where("artist != other").groupBy("artist", "other").agg(F.count("*").alias("met"))
+    return pairs.where(F.col("met") >= common).select("artist", "other")
 
-def _added_up(states: str, common: int) -> str:
-    """The sum of an array of states: entry i of a state has the bits that i + 1 masks or more have."""
-    entries = []
-    for i in range(common):
-        split = [f"(a[{j}] & b[{i - 1 - j}])" for j in range(i)]
-        entries.append(" | ".join([f"a[{i}]", f"b[{i}]", *split]))
-    return f"aggregate({states}, array({', '.join(['0L'] * common)}), (a, b) -> array({', '.join(entries)}))"
 
-
-def _count_masks(common: int):
-    """The state of each block for some sessions of one artist."""
-
-    def counted(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("block")
-        blocks, starts = np.unique(rows.column("block").to_numpy(), return_index=True)
-        bits = np.unpackbits(rows.column("mask").to_numpy().view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-        enough = np.stack([counts >= i for i in range(1, common + 1)], axis=1)
-        states = np.packbits(enough, axis=2, bitorder="little").view(np.int64).ravel()
-        artist = np.full(len(blocks), rows.column("artist")[0].as_py())
-        cuts = np.arange(len(blocks) + 1, dtype=np.int32) * common
-        return pa.table([artist, blocks, pa.ListArray.from_arrays(pa.array(cuts), pa.array(states))], ["artist", "block", "state"])
-
-    return counted
+def _links_across(rows: DataFrame, groups: DataFrame, common: int) -> DataFrame:
+    """``artist, other``: all links between artists of different ``groups``."""
+    sizes = rows.groupBy("session_id").agg(F.count("*").alias("size"))
+    largest = Window.partitionBy("artist").orderBy(F.desc("size"), "session_id")
+    placed = rows.join(sizes, "session_id").withColumn("place", F.row_number().over(largest))
+    placed = placed.join(groups.withColumnRenamed("node", "artist"), "artist", "left").select(
+        "session_id", "artist", "place", F.coalesce("component", "artist").alias("component")
+    ).checkpoint()
+    aside = placed.where(F.col("place") < common).select("artist", "session_id")
+    rest = placed.where(F.col("place") >= common).select("session_id", "artist", "component")
+
+    # Of two artists from different communities, one at least is outside the session's main community.
+    main = rest.groupBy("session_id", "component").agg(F.count("*").alias("size"))
+    main = main.groupBy("session_id").agg(F.max(F.struct("size", "component")).getField("component").alias("main"))
+    rest = rest.join(main, "session_id").select("session_id", "artist", "component", (F.col("component") != F.col("main")).alias("outside"))
+    outside = rest.where("outside").select("session_id", F.col("artist").alias("a"), F.col("component").alias("c"))
+    met = outside.join(rest, "session_id").where("component != c AND (NOT outside OR a < artist)")
+    met = met.groupBy(F.least("a", "artist").alias("artist"), F.greatest("a", "artist").alias("other")).agg(F.count("*").alias("met")).checkpoint()
+
+    unsure = met.where(F.col("met") < common).select("artist", "other")
+    unsure = unsure.union(unsure.select("other", "artist"))
+    found = unsure.join(aside, "artist").join(rows.select("session_id", F.col("artist").alias("other")), ["session_id", "other"])
+    found = found.select(F.least("artist", "other").alias("artist"), F.greatest("artist", "other").alias("other"), "session_id").distinct()
+    more = found.groupBy("artist", "other").agg(F.count("*").alias("more"))
+    total = F.col("met") + F.coalesce("more", F.lit(0))
+    return met.join(more, ["artist", "other"], "left").where(total >= common).select("artist", "other")
 
 
 def linked_artists(plays: DataFrame, common: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -59,34 +65,11 @@ def linked_artists(plays: DataFrame, common: int = 3) -> tuple[DataFrame, DataFr
     """
     heard = plays.where("session_id IS NOT NULL AND artist_id IS NOT NULL").select("session_id", "artist_id").distinct()
     able = heard.groupBy("artist_id").agg(F.count("*").alias("n")).where(F.col("n") >= common)
-    able = able.select("artist_id", F.ceil(F.col("n") / PART).alias("parts"))
     names = number_within(able, [], [("artist_id", False)], "artist").checkpoint()
-    rows = heard.join(names, "artist_id").select("session_id", "artist").checkpoint()
-
-    masks = rows.groupBy("session_id", F.expr("artist div 64").alias("block")).agg(
-        F.expr("bit_or(shiftleft(1L, int(artist % 64)))").alias("mask")
-    ).checkpoint()
-    sizes = rows.groupBy("session_id").agg(F.count("*").alias("size"))
-    largest = Window.partitionBy("artist").orderBy(F.desc("size"), "session_id")
-    ranked = rows.join(sizes, "session_id").withColumn("place", F.row_number().over(largest))
-    aside = ranked.where(F.col("place") < common).select("artist", "session_id").checkpoint()
-
-    met = rows.join(aside, ["artist", "session_id"], "left_anti").join(masks, "session_id")
-    met = met.select("artist", "block", "session_id", "mask").checkpoint()
-    later = met.select("artist", "block").distinct().join(aside, "artist").join(masks, ["session_id", "block"])
-    met = met.unionByName(later)
-
-    part = F.pmod(F.xxhash64("session_id"), "parts").alias("part")
-    states = met.join(names.select("artist", "parts"), "artist").select("artist", "block", part, "mask")
-    states = states.groupBy("artist", "part").applyInArrow(_count_masks(common), "artist long, block long, state array<long>")
-    states = states.groupBy("artist", "block").agg(F.expr(_added_up("collect_list(state)", common)).alias("state"))
-
-    # The artists of a mask are linked to each other through the one whose mask it is.
-    others = F.expr(f"transform(filter(sequence(0, 63), i -> getbit(state[{common - 1}], i) = 1), i -> block * 64 + i)")
-    before = F.expr("concat(array(artist), slice(others, 1, greatest(size(others) - 1, 0)))")
-    chain = F.arrays_zip(before.alias("artist"), F.col("others").alias("other"))
-    links = states.select("artist", others.alias("others")).select(F.explode(chain).alias("link")).select("link.*")
-    return links.where("artist != other").distinct(), names
+    rows = heard.join(names, "artist_id").select("session_id", "artist", "n").checkpoint()
+    groups = connected_components(_links_to_popular(rows, common)).checkpoint()
+    across = _links_across(rows.select("session_id", "artist"), groups, common)
+    return groups.toDF("artist", "other").where("artist != other").union(across), names
 
 
 def artist_coplay_components(plays: DataFrame, common: int = 3) -> DataFrame:

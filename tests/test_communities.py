@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from starmart.plans.communities import artist_coplay_components
+from starmart.plans.communities import artist_coplay_components, linked_artists
 
 
 def plain_components(rows, common):
@@ -51,3 +51,12 @@ def test_equals_all_pairs_with_a_huge_session(spark, common):
 
 def test_no_plays(spark):
     assert artist_coplay_components(spark.createDataFrame([], "session_id string, artist_id string")).count() == 0
+
+
+def test_a_community_needs_few_links(spark):
+    """Hundred artists share all of ten sessions; one more meets the last of them only, in sessions with a more popular one."""
+    rows = [(f"s{i}", f"AR{a:03}") for i in range(10) for a in range(100)] + [(f"t{i}", a) for i in range(3) for a in ("AR099", "late")]
+    rows += [(f"t{i}", "ARhit") for i in range(2)] + [(f"u{i}", "ARhit") for i in range(20)]
+    plays = spark.createDataFrame(rows, "session_id string, artist_id string")
+    assert linked_artists(plays)[0].count() == 100
+    assert {tuple(r) for r in artist_coplay_components(plays).collect()} == plain_components(rows, 3)
