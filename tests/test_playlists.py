@@ -6,7 +6,8 @@ from itertools import combinations
 
 import numpy as np
 
-from starmart.plans.playlists import rank_songs_by_flow, songs_played_together
+from starmart.plans import playlists
+from starmart.plans.playlists import rank_songs_by_flow, song_steps, songs_played_together
 
 
 def test_song_sets(spark):
@@ -52,3 +53,15 @@ def test_scores_solve_the_equations(spark):
         assert found[song][0] == sum(r[3:5] == song for r in plays)
         assert abs(found[song][1] / score - 1) < 0.001
     assert rank_songs_by_flow(log.where("song = 'none'")).count() == 0
+
+
+def test_plays_are_ordered_without_texts(spark, monkeypatch):
+    """The first two plays differ only in which of two columns is null; the last one comes twice."""
+    rows = [(1, 1, 5, "a", "x", "NextSong", None, "n"), (1, 1, 5, "a", "x", "NextSong", "n", None)] + [(1, 2, 6, "b", "x", "NextSong", "n", "n")] * 2
+    log = spark.createDataFrame(rows, "sessionId long, itemInSession long, ts long, song string, artist string, page string, firstName string, lastName string")
+    kinds, scan = {}, playlists.ordered_scan
+    monkeypatch.setattr(playlists, "ordered_scan", lambda df, keys, *a, **k: kinds.update({tuple(keys): dict(df.dtypes)}) or scan(df, keys, *a, **k))
+    songs, steps = song_steps(log)
+    assert set(kinds["sessionId",].values()) == {"bigint"}
+    assert {(r.song, r.plays) for r in songs.collect()} == {("a", 2), ("b", 1)}
+    assert {tuple(r) for r in steps.collect()} == {(1, 1, 0.5), (1, 2, 0.5)}
