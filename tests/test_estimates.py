@@ -95,3 +95,13 @@ def test_recommendations_find_plays_that_were_held_back(spark):
     found = recommend_songs(plays, catalogue).collect()
     assert len(found) == 2400
     assert sum(int(r.user_id[1:]) % 8 == int(r.song_id[1]) for r in found) > 0.9 * len(found)
+
+
+def test_more_plays_are_fitted_by_more_tasks(spark, monkeypatch):
+    made, als = [], recommendations.ALS
+    monkeypatch.setattr(recommendations, "ALS", lambda **settings: made.append(settings) or als(**settings))
+    monkeypatch.setattr(recommendations, "BLOCK", 10)
+    plays = spark.range(120).selectExpr("CAST(id % 30 AS string) AS user_id", "CAST(id % 40 + id % 7 AS string) AS song_id")
+    catalogue = plays.selectExpr("song_id", "'t' AS title", "'a' AS artist_name").distinct()
+    assert recommend_songs(plays, catalogue).count() == 300
+    assert made[0]["numUserBlocks"] == made[0]["numItemBlocks"] == 12
