@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_columns
-from ..operators.guards import anti_join_existing, not_in_existing
+from ..operators.guards import anti_join_existing, drop_most_existing, not_in_existing
 from ..operators.keys import assign_surrogate_key, current_max
 from ..operators.latest import latest_per_key, rows_at_group_max
 from ..operators.matching import matched_plays
@@ -61,19 +61,16 @@ def matched_fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 def new_fact_rows(events: DataFrame, songs: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Matched plays minus those whose user, time and session are loaded.
 
-    The guard is plain equality, so a play without a session always passes. It only looks at the
-    play, so loaded plays are left out before the others are matched.
+    The guard is plain equality, so a play without a session always passes. Most loaded plays are
+    left out where the log is read, so that they are neither shuffled nor matched.
     """
     if existing is None:
         return matched_fact_rows(events, songs)
     candidates = user_text(known_user_plays(events))
-    new = anti_join_existing(
-        candidates,
-        existing,
-        [("user_id", "user_id"), ("ts", "start_time"), ("session_id", "session_id")],
-        time_range=(candidates, "ts", "start_time"),
-    )
-    return matched_fact_rows(new, songs)
+    span = (plays(events), "ts", "start_time")
+    keys = [("user_id", "user_id"), ("ts", "start_time"), ("session_id", "session_id")]
+    rows = matched_fact_rows(drop_most_existing(candidates, existing, keys, span), songs)
+    return anti_join_existing(rows, existing, [(t, t) for _, t in keys], span)
 
 
 def build_songplays(events: DataFrame, songs: DataFrame, existing: DataFrame | None) -> DataFrame:

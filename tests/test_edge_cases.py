@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.calendar import calendar_columns, from_epoch_millis
-from starmart.operators.guards import anti_join_existing, not_in_existing
+from starmart.operators.guards import anti_join_existing, drop_most_existing, not_in_existing
 from starmart.operators.keys import assign_surrogate_key
 from starmart.operators.sequence import ordered_scan
 from starmart.plans import pipeline, star
@@ -77,6 +77,17 @@ def test_loaded_plays_are_left_out_before_matching(spark, monkeypatch):
     assert sorted(r.userId for r in seen[0].collect()) == [3, 3]
 
 
+def test_drop_most_existing_keeps_every_missing_row(spark):
+    rows = spark.range(40000).selectExpr("id", "if(id % 10 = 0, null, cast(id div 2 as string)) AS k", "id % 2 AS part")
+    loaded = spark.range(19000).selectExpr("cast(id as string) AS t", "0L AS p")
+    pairs = [("k", "t"), ("part", "p")]
+    exact = {r.id for r in anti_join_existing(rows, loaded, pairs).collect()}
+    kept = [r.id for r in drop_most_existing(rows, loaded, pairs).collect()]
+    assert len(kept) == len(set(kept)) and exact <= set(kept)
+    # A few existing rows share their bit with a missing key.
+    assert len(kept) - len(exact) < 50
+
+
 def test_time_dimension_calendar_boundaries(spark):
     events = load_json_lines(lines_df(spark, EVENTS), STAGING_EVENTS, PATHS)
     rows = {r.start_time: r for r in star.build_time(events, None).collect()}

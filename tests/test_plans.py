@@ -44,3 +44,17 @@ def test_catalogue_join_is_not_forced_into_a_broadcast(spark, data_root):
     df = jobs.entry_matched_plays(spark, d)
     logical = df._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in logical.lower()
+
+
+def test_loaded_plays_are_left_out_before_whole_plays_are_shuffled(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(star.new_fact_rows(jobs._events(spark, d), jobs._songs(spark, d), jobs._t(spark, d, "loaded_plays"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "userAgent#" in line]
+    assert scans
+    for i in scans:
+        assert "LeftSemi" in next(line for line in reversed(lines[:i]) if "Exchange" in line or "LeftSemi" in line)
